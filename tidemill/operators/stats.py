@@ -95,7 +95,33 @@ def exact_quantiles(
     """
     by = list(by)
     keys = by + ["column_name"]
-    long = to_long(df, cols, by).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    long = to_long(df, cols, by)
+    out = quantiles_of_long(long, keys, probs, max_candidates, grid, accuracy)
+    if by:
+        return out
+    # Without grouping keys every asked column gets rows, even one with no value at all.
+    present = out.select(*keys).distinct()
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    empty = names.join(present, keys, "left_anti").select(
+        *keys,
+        F.lit(0).cast("long").alias("n_present"),
+        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
+        F.lit(None).cast("double").alias("value"),
+    )
+    return out.unionByName(empty)
+
+
+def quantiles_of_long(
+    long: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    max_candidates: int = 2_000_000,
+    grid: int = 200,
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group ``keys`` of a long frame (see exact_quantiles)."""
+    keys = list(keys)
+    long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     targets = _rank_targets(counts, keys, probs)
     biggest = counts.agg(F.max("n")).first()[0] or 0
@@ -112,19 +138,7 @@ def exact_quantiles(
     picked = targets.join(lo, [*keys, "lo"], "left").join(hi, [*keys, "hi"], "left")
     value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
     value = F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(value)
-    out = picked.select(*keys, F.col("n").alias("n_present"), "p", value.alias("value"))
-    if by:
-        return out
-    # Without grouping keys every asked column gets rows, even one with no value at all.
-    present = counts.select(*keys)
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    empty = names.join(present, keys, "left_anti").select(
-        *keys,
-        F.lit(0).cast("long").alias("n_present"),
-        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
-        F.lit(None).cast("double").alias("value"),
-    )
-    return out.unionByName(empty)
+    return picked.select(*keys, F.col("n").alias("n_present"), "p", value.alias("value"))
 
 
 def _ranked_within_brackets(
