@@ -163,6 +163,17 @@ def split_label(seed: int, test_size: float, *keys: Column | str) -> Column:
     return F.when(split_score(seed, *keys) < F.lit(test_size), F.lit("test")).otherwise(F.lit("train"))
 
 
+def double_sql(x: float | None) -> str:
+    """A double literal for Spark SQL text, exact to the last bit."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
+    if math.isnan(x):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(x):
+        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 def map_value(m: Column | str, key: str) -> Column:
     """Value of one key of a map column; null when the key or the map is missing."""
     return F.try_element_at(_c(m), F.lit(key))

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.scalars import churn_logit, logistic, split_label
+from tidemill.functions.scalars import churn_logit, double_sql, logistic, split_label
 from tidemill.operators.clean import (
     column_mean,
     fill_constant,
@@ -51,14 +51,7 @@ TEST_SHARE = 0.2
 
 
 def _dlit(x: float | None) -> str:
-    """A double literal in Spark SQL."""
-    if x is None:
-        return "CAST(NULL AS DOUBLE)"
-    if math.isnan(x):
-        return "CAST('NaN' AS DOUBLE)"
-    if math.isinf(x):
-        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
-    return f"{float(x)!r}D" if "e" in repr(float(x)) or "." in repr(float(x)) else f"{float(x)!r}D"
+    return double_sql(x)
 
 
 @dataclass
@@ -115,7 +108,7 @@ class ChurnState:
         out["tech_support"] = "tech_support"
         out["online_backup"] = "online_backup"
         out["tenure_contract"] = f"({p['tenure']}) * contract_type"
-        out["charges_ratio"] = f"try_divide({p['monthly_charges']}, ({p['total_charges']}) + 1.0D)"
+        out["charges_ratio"] = f"try_divide({p['monthly_charges']}, ({p['total_charges']}) + CAST(1 AS DOUBLE))"
         out.update(self.indicator_exprs())
         return out
 
@@ -184,6 +177,14 @@ def with_split(df: DataFrame, key: str = "subscriber_id", seed: int = SPLIT_SEED
     return df.withColumn("split", split_label(seed, test_size, key))
 
 
+def no_null_features(names: list[str]) -> Column:
+    """True when every named feature is present."""
+    cond = F.lit(True)
+    for n in names:
+        cond = cond & F.col(n).isNotNull()
+    return cond
+
+
 def churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SUBSCRIBERS)
 
