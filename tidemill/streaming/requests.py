@@ -22,11 +22,11 @@ from tidemill.sources import requests as R
 from tidemill.sources.storage import path_exists, stable_dir
 from tidemill.streaming.sinks import append_files, read_upserts, table_stream, upsert_batches
 
-REQUEST_SCHEMA = StructType.fromDDL(
+REQUEST_SCHEMA = (
     "request_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, model_name string, "
     "customer_id bigint, payload string, response string"
 )
-OUTCOME_SCHEMA = StructType.fromDDL("request_id bigint, row_pos int, actual int, observed_at timestamp_ntz")
+OUTCOME_SCHEMA = "request_id bigint, row_pos int, actual int, observed_at timestamp_ntz"
 # How long after arrival a redelivered copy of a request can still turn up.
 COPY_DELAY = "1 day"
 # How long a window of sending time stays open for late requests.
@@ -90,13 +90,11 @@ _EVENT = (
     "request_id bigint, row_pos int, kind string, model_name string, window_start timestamp_ntz, "
     "prediction int, actual int, observed_at timestamp_ntz"
 )
-_STATUS = StructType.fromDDL(
+_STATUS = (
     "request_id bigint, row_pos int, model_name string, window_start timestamp_ntz, prediction int, "
     "actual int, observed_at timestamp_ntz"
 )
-_STATE = StructType.fromDDL(
-    "model_name string, window_start timestamp_ntz, prediction int, actual int, observed_at timestamp_ntz"
-)
+_STATE = "model_name string, window_start timestamp_ntz, prediction int, actual int, observed_at timestamp_ntz"
 
 
 def _merge_record(key, events, state):
@@ -146,7 +144,7 @@ def hourly_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         _merge_record, _STATUS, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     upsert_batches(statuses, f"{area}/records", f"{area}/_checkpoints/records")
-    current = read_upserts(spark, f"{area}/records", ["request_id", "row_pos"], _STATUS)
+    current = read_upserts(spark, f"{area}/records", ["request_id", "row_pos"], StructType.fromDDL(_STATUS))
     return window_accuracy(current.where(F.col("prediction").isNotNull()))
 
 
@@ -222,7 +220,9 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accuracy = hourly_accuracy_stream(spark, data_dir)
     records = D.with_baseline_flag(parse_score_requests(spark, data_dir))
     records = records.withColumn("window_start", F.date_trunc("hour", "sent_at").cast("timestamp_ntz"))
-    statuses = read_upserts(spark, f"{_area(spark, data_dir, 'hourly_accuracy')}/records", ["request_id", "row_pos"], _STATUS)
+    statuses = read_upserts(
+        spark, f"{_area(spark, data_dir, 'hourly_accuracy')}/records", ["request_id", "row_pos"], StructType.fromDDL(_STATUS)
+    )
     preds = statuses.where(F.col("prediction").isNotNull()).join(
         records.select("request_id", "row_pos", "sent_at"), ["request_id", "row_pos"]
     )

@@ -20,7 +20,7 @@ from tidemill.operators.clean import keep_latest
 from tidemill.sources.storage import path_exists
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``name`` of ``data_dir`` with a fixed schema."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
