@@ -107,7 +107,8 @@ def drift_inputs(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFram
     Both are parsed from the log once and stored in ``out``; the many aggregates of the
     drift computation then read the stored tables instead of parsing JSON again.
     """
-    parsed = parsed_requests(spark, data_dir)
+    write_table(parsed_requests(spark, data_dir), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
     write_table(D.with_baseline_flag(R.explode_records(parsed)), f"{out}/records")
     write_table(D.with_baseline_flag(R.served_predictions(parsed)), f"{out}/predictions")
     return spark.read.parquet(f"{out}/records"), spark.read.parquet(f"{out}/predictions")

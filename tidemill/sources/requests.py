@@ -28,79 +28,95 @@ LIST_SCHEMA = f"array<{RECORD_TYPE}>"
 REQUEST_COLUMNS = ["request_id", "sent_at", "model_name", "customer_id"]
 
 
-def _typed(text: Column, kind: str) -> tuple[Column, Column]:
-    """(value, usable): doubles must be finite numbers, integers whole numbers."""
-    d = text.try_cast("double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-    if kind == "double":
-        return d, finite
-    whole = finite & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
-    return F.when(whole, d.cast("bigint")), whole
-
-
-def payload_records(payload: Column) -> tuple[Column, Column]:
-    """(records, reason) of a payload: an array of typed feature structs, and null or why
-    the payload cannot be used."""
-    text = F.ltrim(payload)
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Per request: its columns plus ``records`` (typed, null when invalid) and ``reason``.
+
+    Staged projections parse each payload once: first the JSON under the schema its
+    first character selects, then the list of raw records, then the typed records and
+    the checks. Spark keeps the stages apart because the parse is not cheap to repeat.
+    """
+    text = F.ltrim(F.col("payload"))
     is_obj = text.startswith("{")
     is_list = text.startswith("[")
-    obj = F.from_json(payload, OBJECT_SCHEMA)
-    lst = F.from_json(payload, LIST_SCHEMA)
-    arrays = [obj.getField(n) for n in FEATURE_NAMES]
-    sizes = [F.size(a) for a in arrays]
+    parsed = requests.select(
+        "*",
+        F.when(is_obj, F.lit("object")).when(is_list, F.lit("list")).alias("_form"),
+        F.when(is_obj, F.from_json("payload", OBJECT_SCHEMA)).alias("_obj"),
+        F.when(is_list, F.from_json("payload", LIST_SCHEMA)).alias("_lst"),
+    )
+    arrays = [F.col("_obj").getField(n) for n in FEATURE_NAMES]
     all_lists = F.lit(True)
     even = F.lit(True)
-    for a, s in zip(arrays, sizes):
-        all_lists = all_lists & a.isNotNull()
-        even = even & (s == sizes[0])
+    for arr in arrays:
+        all_lists = all_lists & arr.isNotNull()
+        even = even & (F.size(arr) == F.size(arrays[0]))
     zipped = F.arrays_zip(*arrays).cast(LIST_SCHEMA)
-    raw = F.when(is_obj, zipped).when(is_list, lst)
+    staged = parsed.select(
+        "*",
+        F.when(F.col("_form") == "object", F.when(all_lists & even, zipped)).otherwise(F.col("_lst")).alias("_raw"),
+        (all_lists | (F.col("_form") != "object")).alias("_all_lists"),
+        (even | (F.col("_form") != "object")).alias("_even"),
+    )
 
-    def typed_record(r: Column) -> Column:
-        fields = []
-        for n, kind in FEATURES:
-            v, _ = _typed(r.getField(n), kind)
-            fields.append(v.alias(n))
-        return F.struct(*fields)
+    def as_doubles(r: Column) -> Column:
+        return F.struct(*[r.getField(n).try_cast("double").alias(n) for n in FEATURE_NAMES])
+
+    doubles = staged.select("*", F.transform("_raw", as_doubles).alias("_dbl"))
 
     def usable(r: Column) -> Column:
         ok = r.isNotNull()
         for n, kind in FEATURES:
-            ok = ok & _typed(r.getField(n), kind)[1]
+            d = r.getField(n)
+            good = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
+            if kind != "double":
+                good = good & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
+            ok = ok & good
         return ok
 
+    def typed(r: Column) -> Column:
+        return F.struct(*[(r.getField(n) if k == "double" else r.getField(n).cast("bigint")).alias(n) for n, k in FEATURES])
+
     reason = (
-        F.when(payload.isNull(), F.lit("null payload"))
-        .when(~(is_obj | is_list), F.lit("not a JSON object or list"))
-        .when(is_obj & obj.isNull(), F.lit("unparseable"))
-        .when(is_list & lst.isNull(), F.lit("unparseable"))
-        .when(is_obj & ~all_lists, F.lit("missing key or not a list"))
-        .when(is_obj & ~even, F.lit("lists of unequal length"))
-        .when(F.size(raw) == 0, F.lit("empty"))
-        .when(~F.forall(raw, usable), F.lit("null or unusable value"))
+        F.when(F.col("payload").isNull(), F.lit("null payload"))
+        .when(F.col("_form").isNull(), F.lit("not a JSON object or list"))
+        .when((F.col("_form") == "object") & F.col("_obj").isNull(), F.lit("unparseable"))
+        .when((F.col("_form") == "list") & F.col("_lst").isNull(), F.lit("unparseable"))
+        .when(~F.col("_all_lists"), F.lit("missing key or not a list"))
+        .when(~F.col("_even"), F.lit("lists of unequal length"))
+        .when(F.size("_raw") == 0, F.lit("empty"))
+        .when(~F.forall("_dbl", usable), F.lit("null or unusable value"))
+    )
+    checked = doubles.select("*", reason.alias("reason"))
+    return checked.select(
+        *requests.columns,
+        F.when(F.col("reason").isNull(), F.transform("_dbl", typed)).alias("records"),
+        "reason",
     )
-    return F.when(reason.isNull(), F.transform(raw, typed_record)), reason
-
-
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """Per request: its columns plus ``records`` (typed, null when invalid) and ``reason``."""
-    records, reason = payload_records(F.col("payload"))
-    return requests.select("*", records.alias("records"), reason.alias("reason"))
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of a valid payload: request columns, row_pos, the eight features."""
-    return parsed.where(F.col("reason").isNull()).select(
-        *REQUEST_COLUMNS, F.posexplode("records").alias("row_pos", "r")
-    ).select(
-        "request_id", F.col("row_pos").cast("int"), "sent_at", "model_name", "customer_id",
-        *[F.col(f"r.{n}").alias(n) for n in FEATURE_NAMES],
+    """One row per record of a valid payload: request columns, row_pos, the eight features.
+
+    Invalid payloads carry null records and so explode to nothing. The output rows are
+    built inside the array and expanded with ``inline``, so no nested field is read
+    after the explode and the payload is parsed once per request.
+    """
+    rows = F.transform(
+        "records",
+        lambda r, i: F.struct(i.cast("int").alias("row_pos"), *[r.getField(n).alias(n) for n in FEATURE_NAMES]),
+    )
+    return parsed.select(*REQUEST_COLUMNS, F.inline(rows)).select(
+        "request_id", "row_pos", "sent_at", "model_name", "customer_id", *FEATURE_NAMES
     )
 
 
 def invalid_requests(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: request_id and why its payload cannot be used."""
-    return parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+    """Quarantine rows: request_id, arrival time and why its payload cannot be used."""
+    bad = F.when(
+        F.col("reason").isNotNull(),
+        F.array(F.struct(F.col("request_id"), F.col("received_at"), F.col("reason"))),
+    )
+    return parsed.select(F.inline(bad))
 
 
 def response_predictions(response: Column) -> Column:
@@ -115,15 +131,18 @@ def served_predictions(parsed: DataFrame) -> DataFrame:
     """One row per logged prediction tied to its record (request_id, row_pos).
 
     A response whose list length differs from the payload's record count, or an error,
-    null or unparseable response, gives no rows.
+    null or unparseable response, gives no rows. The check sits inside the exploded
+    expression rather than in a filter, so the optimizer has no filter to push into
+    the parse and each JSON text is parsed once.
     """
-    preds = response_predictions(F.col("response"))
-    n_records = F.when(F.col("reason").isNull(), F.size("records")).otherwise(F.lit(0))
-    ok = parsed.select("*", preds.alias("_preds"), n_records.alias("_n")).where(
-        F.col("_preds").isNotNull() & (F.size("_preds") == F.col("_n")) & (F.col("_n") > 0)
+    staged = parsed.select(
+        "request_id", "sent_at", "model_name",
+        response_predictions(F.col("response")).alias("_preds"),
+        F.when(F.col("reason").isNull(), F.size("records")).otherwise(F.lit(0)).alias("_n"),
     )
-    return ok.select(
-        "request_id", "sent_at", "model_name", F.posexplode("_preds").alias("row_pos", "_p")
+    ok = F.col("_preds").isNotNull() & (F.size("_preds") == F.col("_n")) & (F.col("_n") > 0)
+    return staged.select(
+        "request_id", "sent_at", "model_name", F.posexplode(F.when(ok, F.col("_preds"))).alias("row_pos", "_p")
     ).select(
         "request_id", F.col("row_pos").cast("int"), "sent_at", "model_name",
         F.col("_p").try_cast("double").cast("int").alias("prediction"),

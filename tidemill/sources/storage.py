@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 # Bumped when the layout or the meaning of stored state changes, so that state written by
 # an older build is never resumed by a newer one.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -8,13 +8,8 @@ restarted job continue without losing or repeating rows.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tidemill.operators import models as M
@@ -86,62 +81,40 @@ def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- accuracy per record state
 
-_EVENT = (
-    "request_id bigint, row_pos int, kind string, model_name string, window_start timestamp_ntz, "
-    "prediction int, actual int, observed_at timestamp_ntz"
-)
 _STATUS = (
     "request_id bigint, row_pos int, model_name string, window_start timestamp_ntz, prediction int, "
     "actual int, observed_at timestamp_ntz"
 )
-_STATE = "model_name string, window_start timestamp_ntz, prediction int, actual int, observed_at timestamp_ntz"
-
-
-def _merge_record(key, events, state):
-    """Keep one record's prediction and its latest outcome; emit its current status."""
-    if state.exists:
-        model, window, pred, actual, observed = state.get
-    else:
-        model = window = pred = actual = observed = None
-    for ev in events:
-        p = ev[ev["kind"] == "prediction"]
-        if len(p):
-            model, window, pred = p["model_name"].iloc[-1], p["window_start"].iloc[-1], int(p["prediction"].iloc[-1])
-        o = ev[ev["kind"] == "outcome"].sort_values(["observed_at", "actual"])
-        if len(o):
-            last = o.iloc[-1]
-            if observed is None or (last["observed_at"], last["actual"]) > (pd.Timestamp(observed), actual):
-                observed, actual = last["observed_at"], int(last["actual"])
-    state.update((model, window, pred, actual, observed))
-    yield pd.DataFrame(
-        [{"request_id": key[0], "row_pos": key[1], "model_name": model, "window_start": window,
-          "prediction": pred, "actual": actual, "observed_at": observed}]
-    )
 
 
 def hourly_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly accuracy of served predictions against outcomes, however late they come.
 
     Predictions (from the request stream) and outcomes (from the outcome stream) are
-    merged per record in keyed state, which keeps the record's latest outcome; each
-    micro-batch writes the changed record statuses. Window accuracy is the aggregate of
-    the current statuses.
+    one stream of events keyed by record. A streaming aggregate keeps, per record, its
+    prediction and its latest outcome (a max over (observed_at, actual)), in Spark's
+    state store; each micro-batch writes the records that changed. Window accuracy is
+    the aggregate of the current record statuses.
     """
     area = _area(spark, data_dir, "hourly_accuracy")
-    # Ship the state function by value, so Python workers need not have this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     preds = R.served_predictions(R.parse_requests(request_stream(spark, data_dir))).select(
-        "request_id", "row_pos", F.lit("prediction").alias("kind"), "model_name",
+        "request_id", "row_pos", "model_name",
         F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start"), "prediction",
-        F.lit(None).cast("int").alias("actual"), F.lit(None).cast("timestamp_ntz").alias("observed_at"),
+        F.lit(None).cast("struct<observed_at:timestamp_ntz,actual:int>").alias("outcome"),
     )
     outs = table_stream(spark, data_dir, "request_outcomes", OUTCOME_SCHEMA).select(
-        "request_id", "row_pos", F.lit("outcome").alias("kind"), F.lit(None).cast("string").alias("model_name"),
+        "request_id", "row_pos", F.lit(None).cast("string").alias("model_name"),
         F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(None).cast("int").alias("prediction"),
-        "actual", "observed_at",
+        F.struct("observed_at", "actual").alias("outcome"),
     )
-    statuses = preds.unionByName(outs).groupBy("request_id", "row_pos").applyInPandasWithState(
-        _merge_record, _STATUS, _STATE, "update", GroupStateTimeout.NoTimeout
+    statuses = preds.unionByName(outs).groupBy("request_id", "row_pos").agg(
+        F.max("model_name").alias("model_name"),
+        F.max("window_start").alias("window_start"),
+        F.max("prediction").alias("prediction"),
+        F.max("outcome").alias("outcome"),
+    ).select(
+        "request_id", "row_pos", "model_name", "window_start", "prediction",
+        F.col("outcome.actual").alias("actual"), F.col("outcome.observed_at").alias("observed_at"),
     )
     upsert_batches(statuses, f"{area}/records", f"{area}/_checkpoints/records")
     current = read_upserts(spark, f"{area}/records", ["request_id", "row_pos"], StructType.fromDDL(_STATUS))
