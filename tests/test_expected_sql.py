@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns what DuckDB computes over the same tables."""
+"""Each job with expected-result SQL returns what DuckDB computes over the same tables."""
 
 import pytest
 
@@ -50,7 +50,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, sf, job, sql):
+def test_job_matches_expected_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
 
 

@@ -267,7 +267,7 @@ def drop_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _ALL_BANK = (
     "RowNumber, CustomerId, Surname, CreditScore, Geography, Gender, Age, Tenure, Balance, "

@@ -282,7 +282,7 @@ def select_k_best_features(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return scores.select("feature", "f_score", "n_rows", "rank", "selected")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _PREP_CTE = """
 q AS (SELECT quantile_cont(total_charges, 0.25) AS q1, quantile_cont(total_charges, 0.5) AS med,

@@ -133,7 +133,7 @@ def fit_linear_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, n_rows bigint")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _FEATURES_CTE = """
 norm AS (SELECT * REPLACE (lower(trim(product)) AS product) FROM demand_daily),

@@ -87,7 +87,7 @@ def run_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.run_tag_values(read_table(spark, data_dir, "runs"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 RUN_HISTORY_RECORDS_SQL = """
 SELECT run_id, experiment_id, 'metric' AS kind, e.key AS key, CAST(NULL AS VARCHAR) AS string_value,
