@@ -1,0 +1,19 @@
+"""Intermediate tables written to the cluster's shared folder, to cut long lineages."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tidemill.sources.storage import shared_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
+
+    Later jobs then neither repeat the work nor depend on the executors that did it.
+    """
+    path = f"{shared_root(df.sparkSession)}/tidemill-llm/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
