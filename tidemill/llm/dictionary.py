@@ -22,7 +22,7 @@ from pyspark import TaskContext
 
 from tidemill.llm.words import Words, slices
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 
 
 @dataclass

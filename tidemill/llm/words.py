@@ -17,7 +17,8 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and lower-case letters.
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
-SLICE_BYTES = 1 << 21
+#: Bytes that are worked on at once; the arrays made from them take some fifty times as much.
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _rng = np.random.default_rng(20240607)
 _BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
