@@ -2,8 +2,9 @@
 
 Texts are split into pre-tokens. Each distinct pre-token of a block of documents goes to the
 task that holds all copies of it, is encoded there once, and its ids return to the block,
-where the documents are put together by position (see ``dictionary``). Decoding looks up the
-bytes of every id in the token table, whose size is that of the vocabulary.
+where the documents are put together by position (see ``dictionary``). Words of one block for
+one task share a compressed row, since a row of its own would take more room than a word.
+Decoding looks up the bytes of every id in the token table, whose size is that of the vocabulary.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from tidemill.llm.words import Words, span_hashes, text_bytes
 #: The pre-tokens that ``pre_tokens`` finds are the matches of this pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
+#: Stands between words that travel together; no UTF-8 text holds this byte.
+_BETWEEN = b"\xff"
 
 
 @cache
@@ -83,60 +86,89 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 1, pre_tokens):
-        words = pa.array(block.words(), pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays([words, pa.array(np.full(len(words), block.number)), pa.array(np.arange(len(words), dtype=np.int32))], ["word", "block", "code"])
+def _buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes % np.uint64(buckets)).astype(np.uint32)
 
 
-def _coded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 1, pre_tokens):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block.number]), pa.array([len(block.hashes)]), pa.array([block.rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([block.lengths]), pa.array([pack(block.codes)], pa.binary())],
-            ["block", "n_words", "ids", "lengths", "codes"],
-        )
+def _distinct_words(buckets: int):
+    """Each block's distinct words, one compressed row for each bucket of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, 1, pre_tokens):
+            words, bucket = block.words(), _buckets_of(block.hashes, buckets)
+            order = np.argsort(bucket, kind="stable")
+            used, first = np.unique(bucket[order], return_index=True)
+            joined = [_BETWEEN.join([words[i] for i in own]) for own in np.split(order, first[1:])] if len(order) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used, pa.int32()), pa.array(np.full(len(used), block.number)), pa.array([len(j) for j in joined], pa.int64()), pa.array([pa.compress(j, "zstd", asbytes=True) for j in joined], pa.binary())],
+                ["bucket", "block", "size", "words"],
+            )
+
+    return run
 
 
-def _encode_sorted(ranks: Broadcast):
+def _coded_documents(buckets: int):
+    """Each block's documents as codes, and the bucket of the word behind each code."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, 1, pre_tokens):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.number]), pa.array([len(block.hashes)]), pa.array([pack(_buckets_of(block.hashes, buckets))], pa.binary()),
+                 pa.array([block.rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([block.lengths]), pa.array([pack(block.codes)], pa.binary())],
+                ["block", "n_words", "buckets", "ids", "lengths", "codes"],
+            )
+
+    return run
+
+
+def _encode_words(ranks: Broadcast):
+    """Encode rows that come bucket by bucket; all copies of a word are in one bucket, so it is encoded once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each word is already one pre-token, so the pattern takes it whole.
         encode = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
-        kind = _id_type(ranks.value)
-        last, tokens = None, b""
+        bucket, known = None, {}
         for batch in batches:
-            encoded = []
-            for word in batch.column(0).to_pylist():
-                if word != last:
-                    last, tokens = word, np.array(encode(word), kind).tobytes()
-                encoded.append(tokens)
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(encoded, pa.binary())], ["block", "code", "tokens"])
+            for row in batch.to_pylist():
+                if row["bucket"] != bucket:
+                    bucket, known = row["bucket"], {}
+                found = []
+                for word in pa.decompress(row["words"], row["size"], "zstd", asbytes=True).split(_BETWEEN):
+                    if (tokens := known.get(word)) is None:
+                        tokens = known[word] = encode(word.decode())
+                    found.append(tokens)
+                lengths, flat = np.array([len(f) for f in found], np.uint32), np.array([t for f in found for t in f], np.uint32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["block"]]), pa.array([bucket], pa.int32()), pa.array([len(lengths)]), pa.array([len(flat)]), pa.array([pack(lengths)], pa.binary()), pa.array([pack(flat)], pa.binary())],
+                    ["block", "bucket", "n_words", "n_tokens", "lengths", "tokens"],
+                )
 
     return run
 
 
-def _id_type(ranks: dict[bytes, int]) -> np.dtype:
-    return np.dtype("<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4")
-
-
-def _assemble(kind: np.dtype):
-    def run(documents: pa.Table, words: pa.Table) -> pa.Table:
-        ids, lists, ends = [], [], [np.zeros(1, np.int64)]
-        words = words.sort_by("code")["tokens"].combine_chunks().cast(pa.large_binary()) if len(words) else pa.array([], pa.large_binary())
-        for row in documents.to_pylist():
-            if row["n_words"] != len(words):
-                raise RuntimeError(f"block {row['block']} has {row['n_words']} words, but {len(words)} came back")
-            lengths = np.array(row["lengths"], np.int64)
-            tokens = words.take(pa.array(unpack(row["codes"], int(lengths.sum()))))
-            bounds = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset :][: len(tokens) + 1]
-            flat = np.frombuffer(tokens.buffers()[2] or b"", kind)[bounds[0] // kind.itemsize : bounds[-1] // kind.itemsize]
-            lists.append(flat.astype(np.int32))
-            ends.append(ends[-1][-1] + (bounds[np.cumsum(lengths)] - bounds[0]) // kind.itemsize)
-            ids += row["ids"]
-        if not lists:
-            return pa.table({"id": pa.array([], pa.int64()), "tokens": pa.array([], pa.list_(pa.int32()))})
-        return pa.table({"id": pa.array(ids, pa.int64()), "tokens": pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(lists)))})
-
-    return run
+def _assemble(documents: pa.Table, encoded: pa.Table) -> pa.Table:
+    """Put each document of a block together from the tokens of its words."""
+    parts = encoded.sort_by("bucket").to_pylist()
+    sizes = np.concatenate([np.zeros(0, np.int64), *(unpack(p["lengths"], p["n_words"]) for p in parts)]).astype(np.int64)
+    flat = np.concatenate([np.zeros(0, np.int32), *(unpack(p["tokens"], p["n_tokens"]).astype(np.int32) for p in parts)])
+    starts = np.cumsum(sizes) - sizes
+    tables = []
+    for row in documents.to_pylist():
+        if row["n_words"] != len(sizes):
+            raise RuntimeError(f"block {row['block']} has {row['n_words']} words, but {len(sizes)} came back")
+        place = np.empty(len(sizes), np.int64)  # of each code among the words, which come by bucket
+        place[np.argsort(unpack(row["buckets"], len(sizes)), kind="stable")] = np.arange(len(sizes))
+        ends = np.concatenate([[0], np.cumsum(row["lengths"])]).astype(np.int64)
+        codes = unpack(row["codes"], int(ends[-1]))
+        for first in range(0, len(row["ids"]), 500):
+            some = ends[first : first + 501]
+            words = place[codes[some[0] : some[-1]]]
+            counts = sizes[words]
+            until = np.concatenate([[0], np.cumsum(counts)])
+            tokens = flat[np.arange(until[-1]) + np.repeat(starts[words] - until[:-1], counts)]
+            lists = pa.ListArray.from_arrays(pa.array(until[some - some[0]].astype(np.int32)), pa.array(tokens))
+            tables.append(pa.table({"id": pa.array(row["ids"][first : first + 500], pa.int64()), "tokens": lists}))
+    return pa.concat_tables(tables) if tables else pa.table({"id": pa.array([], pa.int64()), "tokens": pa.array([], pa.list_(pa.int32()))})
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,10 +184,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    words = texts.mapInArrow(_distinct_words, "word string, block long, code int")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encode_sorted(shared), "block long, code int, tokens binary")
-    coded = texts.mapInArrow(_coded_documents, "block long, n_words long, ids array<long>, lengths array<long>, codes binary")
-    together = coded.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble(_id_type(ranks)), "id long, tokens array<int>")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = texts.mapInArrow(_distinct_words(buckets), "bucket int, block long, size long, words binary")
+    encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encode_words(shared), "block long, bucket int, n_words long, n_tokens long, lengths binary, tokens binary")
+    coded = texts.mapInArrow(_coded_documents(buckets), "block long, n_words long, buckets binary, ids array<long>, lengths array<long>, codes binary")
+    together = coded.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble, "id long, tokens array<int>")
     return together.select(F.col("id").alias(id_col), "tokens")
 
 
@@ -173,15 +206,18 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str =
 
     @F.arrow_udf(BinaryType())
     def decode(tokens: pa.Array) -> pa.Array:
-        ids = tokens.flatten()
-        found = pa.array(shared.value, pa.large_binary()).take(ids)
-        if found.null_count:
-            raise ValueError("a token id is not in the table")
-        bounds = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][: len(found) + 1] if len(found) else np.zeros(1, np.int64)
-        ends = np.concatenate([[0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        body = memoryview(found.buffers()[2]) if len(found) else b""
-        full = tokens.is_valid().to_pylist()
-        return pa.array([bytes(body[a:b]) if ok else None for a, b, ok in zip(bounds[ends[:-1]], bounds[ends[1:]], full, strict=True)], pa.binary())
+        known = pa.array(shared.value, pa.binary())
+        texts: list[bytes | None] = []
+        for own in tokens:
+            if not own.is_valid:
+                texts.append(None)
+                continue
+            found = known.take(own.values)
+            if found.null_count:
+                raise ValueError("a token id is not in the table")
+            end = int(np.frombuffer(found.buffers()[1], np.int32)[len(found)]) if len(found) else 0
+            texts.append(found.buffers()[2].slice(0, end).to_pybytes() if end else b"")
+        return pa.array(texts, pa.binary())
 
     return encoded.withColumn(out, decode(tokens_col))
 
