@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from tidemill.llm.dictionary import blocks, pack, unpack
+from tidemill.llm.dictionary import blocks, pack, release_memory, unpack
 from tidemill.llm.words import Words, span_hashes, text_bytes
 
 #: The pre-tokens that ``pre_tokens`` finds are the matches of this pattern.
@@ -37,10 +38,11 @@ _BETWEEN = b"\xff"
 def _kinds() -> np.ndarray:
     """Letter, number, white space or other (0) for every code point."""
     kinds = np.zeros(0x110000, np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, name in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(name, points):
-            kinds[ord(points[run.start()]) : ord(points[run.end() - 1]) + 1] = kind
+    for first in [*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)]:
+        points = "".join(map(chr, range(first, first + 0x800)))
+        for kind, name in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
+            for run in regex.finditer(name, points):
+                kinds[first + run.start() : first + run.end()] = kind
     return kinds
 
 
@@ -135,9 +137,9 @@ def _encode_words(ranks: Broadcast):
                 found = []
                 for word in pa.decompress(row["words"], row["size"], "zstd", asbytes=True).split(_BETWEEN):
                     if (tokens := known.get(word)) is None:
-                        tokens = known[word] = encode(word.decode())
+                        tokens = known[word] = array("I", encode(word.decode())).tobytes()
                     found.append(tokens)
-                lengths, flat = np.array([len(f) for f in found], np.uint32), np.array([t for f in found for t in f], np.uint32)
+                lengths, flat = np.array([len(f) // 4 for f in found], np.uint32), np.frombuffer(b"".join(found), np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]]), pa.array([bucket], pa.int32()), pa.array([len(lengths)]), pa.array([len(flat)]), pa.array([pack(lengths)], pa.binary()), pa.array([pack(flat)], pa.binary())],
                     ["block", "bucket", "n_words", "n_tokens", "lengths", "tokens"],
@@ -184,7 +186,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = texts.mapInArrow(_distinct_words(buckets), "bucket int, block long, size long, words binary")
     encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encode_words(shared), "block long, bucket int, n_words long, n_tokens long, lengths binary, tokens binary")
     coded = texts.mapInArrow(_coded_documents(buckets), "block long, n_words long, buckets binary, ids array<long>, lengths array<long>, codes binary")
@@ -217,6 +219,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str =
                 raise ValueError("a token id is not in the table")
             end = int(np.frombuffer(found.buffers()[1], np.int32)[len(found)]) if len(found) else 0
             texts.append(found.buffers()[2].slice(0, end).to_pybytes() if end else b"")
+        release_memory()
         return pa.array(texts, pa.binary())
 
     return encoded.withColumn(out, decode(tokens_col))
@@ -225,6 +228,6 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str =
 @F.arrow_udf(StringType())
 def tokens_sha256(tokens: pa.Array) -> pa.Array:
     """SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
-    flat = tokens.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+    flat = tokens.flatten().to_numpy().view("<u4")
     ends = np.concatenate([[0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(int)
     return pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())

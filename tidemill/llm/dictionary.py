@@ -13,6 +13,7 @@ block's word count is compared when the halves meet, so a mismatch raises an err
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,17 @@ from tidemill.llm.words import Words, slices
 BLOCK_BYTES = 12_000_000
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers wait for their next task with all that they ever held, beside others at work.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @dataclass
 class Block:
     """Some documents of one task: their words by code, and the codes of each document."""
@@ -66,6 +78,8 @@ def blocks(batches: Iterator[pa.RecordBatch], text_at: int, split: Callable[[pa.
             places = np.concatenate(firsts, axis=1)[:, at[order]]
             yield Block(number, batch.slice(row, len(texts)), known[order], counts[order], rank[codes], np.concatenate(lengths), tuple(places), parts)
             number += 1
+            del parts, found, lengths, hashes, firsts, known, at, codes, counts, order, rank, places
+            release_memory()
 
 
 def pack(codes: np.ndarray) -> bytes:
