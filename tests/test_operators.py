@@ -54,11 +54,11 @@ def test_quartiles_interpolate(spark):
     assert (r.q1, r.median, r.q3) == (2.25, 3.5, 4.75)
 
 
-def test_exact_quantiles_bracket_path_equals_numpy(spark):
+def test_exact_quantiles_equal_numpy_with_ties(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=3000), np.full(500, 1.5)])  # ties on purpose
     df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(vals)], "v double, g int")
-    got = S.exact_quantiles(df, ["v"], [0.1, 0.25, 0.5, 0.9], by=["g"], max_candidates=50, grid=20, accuracy=200)
+    got = S.exact_quantiles(df, ["v"], [0.0, 0.1, 0.25, 0.5, 0.9, 1.0], by=["g"])
     for r in got.collect():
         sub = vals[np.arange(len(vals)) % 3 == r.g]
         assert r.value == pytest.approx(float(np.quantile(sub, r.p)), rel=1e-12, abs=1e-12)
@@ -153,3 +153,25 @@ def test_column_stats_with_no_values(spark):
     rows = {r.column_name: r for r in S.column_stats(df, ["a", "b"]).collect()}
     assert rows["a"].n_present == 0 and rows["a"].mean is None and rows["a"].std is None
     assert rows["b"].n_present == 1 and rows["b"].std is None and not math.isnan(rows["b"].mean)
+
+
+def test_exact_quantiles_of_two_values(spark):
+    df = spark.range(0, 100_001).select((F.col("id") % 5 == 0).cast("double").alias("v"))
+    got = {r.p: r.value for r in S.exact_quantiles(df, ["v"], [0.25, 0.5, 0.9]).collect()}
+    assert got == {0.25: 0.0, 0.5: 0.0, 0.9: 1.0}
+
+
+def test_global_row_number_with_a_carried_column(spark):
+    # Enough rows for Spark to sample the ranges instead of looking at all keys.
+    n = 1_500_000
+    df = spark.range(0, n, 1, 8).select(F.xxhash64("id").alias("k"), F.concat(F.lit("x"), "id").alias("carried"))
+    out = global_row_number(df, [F.col("k")])
+    seen = out.agg(F.count_distinct("row_number"), F.min("row_number"), F.max("row_number")).first()
+    assert tuple(seen) == (n, 1, n)
+
+
+def test_one_hot_takes_any_number_of_levels(spark):
+    from tidemill.operators.encode import fit_one_hot
+
+    state = fit_one_hot(spark.range(2500).withColumnRenamed("id", "v"), ["v"])
+    assert len(state.indicator_names()) == 2499

@@ -39,6 +39,15 @@ def test_landing_lines(spark):
     assert len(parsed) == 7
 
 
+def test_very_long_landing_fields(spark):
+    # Made-up lines with a field of a million characters, closed and left open.
+    long = "ab" * 500_000
+    rows = [HEADER, GOOD.replace("Smith, Jr", long), GOOD.replace('"Smith, Jr"', '"' + long), GOOD.replace("Smith, Jr", '""' * 500_000)]
+    parsed = landing.parse_lines(lines(spark, rows)).orderBy("line_no").collect()
+    assert [r.good for r in parsed] == [True, False, True]
+    assert parsed[0].Surname == long
+
+
 def payload_rows(spark, payloads):
     t = dt.datetime(2026, 3, 1)
     data = [(i, t, t, "m", 7, p, None) for i, p in enumerate(payloads)]
@@ -74,6 +83,13 @@ def test_payload_forms_and_rejections(spark):
     assert sorted(bad) == [2, 3, 4, 5, 6, 7, 8]
 
 
+def test_payload_edges(spark):
+    # Made-up payloads: text after the value, a line break before it, and a number only Java would read.
+    payloads = [f"[{REC}] trailing", f"\n[{REC}]\n", f"[{REC}]".replace("9,", '"9d",'), f"[{REC}]".replace("9,", '"9",')]
+    parsed = R.parse_requests(payload_rows(spark, payloads))
+    assert sorted(r.request_id for r in R.explode_records(parsed).collect()) == [1, 3]
+
+
 def test_served_predictions_need_matching_length(spark):
     df = payload_rows(spark, [f"[{REC}]", OBJ, OBJ, f"[{REC}]"]).withColumn(
         "response",

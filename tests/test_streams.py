@@ -4,6 +4,7 @@ from the checkpoint repeats nothing."""
 from pyspark.sql import functions as F
 
 from sqlcheck import rows_of_spark
+from tidemill.functions.scalars import whole_hour
 from tidemill.plans import serving
 from tidemill.streaming import requests as S
 
@@ -19,7 +20,7 @@ def test_parse_stream_equals_batch_and_resumes(spark, sf):
 def test_hourly_counts_equal_batch(spark, sf):
     got = S.hourly_request_counts_stream(spark, sf)
     reqs = serving.parsed_requests(spark, sf)
-    want = reqs.groupBy("model_name", F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start")).agg(
+    want = reqs.groupBy("model_name", whole_hour("sent_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("reason").isNotNull()).alias("invalid"),
         F.sum(F.when(F.col("reason").isNull(), F.size("records")).otherwise(0)).cast("long").alias("records"),
@@ -30,7 +31,29 @@ def test_hourly_counts_equal_batch(spark, sf):
 
 def test_hourly_accuracy_equals_batch(spark, sf):
     got = S.hourly_accuracy_stream(spark, sf)
-    preds = serving.served(spark, sf).withColumn("window_start", F.date_trunc("hour", "sent_at").cast("timestamp_ntz"))
+    preds = serving.served(spark, sf).withColumn("window_start", whole_hour("sent_at"))
     outcomes = serving.latest_outcome_rows(spark.read.parquet(f"{sf}/request_outcomes.parquet"))
     want = S.window_accuracy(preds.join(outcomes, ["request_id", "row_pos"], "left"))
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(want.select(*got.columns)), key=str)
+
+
+def test_streams_read_later_deliveries(spark, sf, tmp_path):
+    """A table stored as a folder grows by a file between two runs."""
+    requests, table = spark.read.parquet(f"{sf}/score_requests.parquet"), f"{tmp_path}/score_requests.parquet"
+    middle = F.col("received_at") < F.lit("2026-03-14").cast("timestamp_ntz")
+    requests.where(middle).coalesce(1).write.parquet(table)
+    first = S.hourly_request_counts_stream(spark, str(tmp_path)).agg(F.sum("requests")).first()[0]
+    requests.where(~middle).coalesce(1).write.mode("append").parquet(table)
+    second = S.hourly_request_counts_stream(spark, str(tmp_path)).agg(F.sum("requests")).first()[0]
+    assert first < second == requests.select("request_id").distinct().count()
+
+
+def test_whole_hours_do_not_depend_on_the_time_zone(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:45:10.5' AS t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert str(df.select(whole_hour("t").cast("string")).first()[0]) == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

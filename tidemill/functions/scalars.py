@@ -177,3 +177,9 @@ def double_sql(x: float | None) -> str:
 def map_value(m: Column | str, key: str) -> Column:
     """Value of one key of a map column; null when the key or the map is missing."""
     return F.try_element_at(_c(m), F.lit(key))
+
+
+def whole_hour(time: Column | str) -> Column:
+    """A zone-free timestamp cut to its hour, whatever the session's time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.extract(F.lit("MINUTE"), t), F.extract(F.lit("SECOND"), t))

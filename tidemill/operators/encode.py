@@ -19,9 +19,6 @@ from tidemill.operators.rank import global_row_number
 GENDER_CODES = {"Female": 0, "Male": 1}
 GEOGRAPHY_CODES = {"France": 0, "Spain": 1, "Germany": 2}
 
-# One-hot encoding makes one column per level; more levels than this is an error.
-MAX_ONE_HOT_LEVELS = 1000
-
 
 def map_values(col: Column | str, mapping: Mapping[str, int]) -> Column:
     """Exact lookup in a fixed table; any other value, or null, gives null."""
@@ -95,20 +92,11 @@ class OneHotState:
 
 
 def fit_one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True) -> OneHotState:
-    """Distinct non-null levels of each column (at most MAX_ONE_HOT_LEVELS each)."""
+    """Distinct non-null levels of each column ; each becomes a column, so the list is as long as the result is wide."""
     require_columns(df, cols)
     aggs = [F.array_sort(F.collect_set(F.col(c))).alias(c) for c in cols]
-    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    for c in cols:
-        if sizes[c] > 2 * MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{c} has about {sizes[c]} levels; too many to one-hot encode")
     row = df.agg(*aggs).first()
-    levels = {}
-    for c in cols:
-        lv = list(row[c])
-        if len(lv) > MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{c} has {len(lv)} levels; too many to one-hot encode")
-        levels[c] = lv
+    levels = {c: list(row[c]) for c in cols}
     return OneHotState(levels=levels, drop_first=drop_first)
 
 

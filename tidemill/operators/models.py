@@ -27,8 +27,6 @@ from tidemill.operators.clean import no_nulls, require_columns
 
 VECTOR = "features_vec"
 MODEL_TYPES = ("RandomForest", "LogisticRegression", "SVM")
-# Iterative fits spread their cached rows over about one task per this many rows.
-ROWS_PER_ITERATION_TASK = 200_000
 
 
 def assembler(features: Sequence[str], out: str = VECTOR) -> VectorAssembler:
@@ -100,8 +98,7 @@ def svm_rbf(train: DataFrame, label: str, features: Sequence[str], c: float = 1.
     for st in prep:
         ready = st.transform(ready)
     n = int(stats["n"]) // max(len(features), 1)
-    parts = max(1, min(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // ROWS_PER_ITERATION_TASK))
-    ready = ready.select(label, VECTOR).repartition(parts).persist()
+    ready = ready.select(label, VECTOR).persist()
     svc = LinearSVC(featuresCol=VECTOR, labelCol=label, regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=100)
     fitted = svc.fit(ready)
     ready.unpersist()

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.sources.storage import stored
+
 
 def global_row_number(
     df: DataFrame, order_by: Sequence[Column], out: str = "row_number", partitions: int | None = None
@@ -23,7 +25,9 @@ def global_row_number(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
+    # Spark samples the ranges anew each time it plans them, so the ranged rows are stored
+    # before they are counted and numbered.
+    ranged = stored(df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id()))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",

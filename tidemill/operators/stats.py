@@ -75,28 +75,15 @@ def _rank_targets(counts: DataFrame, keys: list[str], probs: Sequence[float]) ->
     )
 
 
-def exact_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    max_candidates: int = 2_000_000,
-    grid: int = 200,
-    accuracy: int = 100_000,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles by linear interpolation: position p*(n-1) of the sorted values.
 
     Returns (by..., column_name, n_present, p, value); value is null for an empty group.
-
-    Groups of at most ``max_candidates`` values are ranked directly, one window per group.
-    Larger groups are first narrowed: an approximate quantile grid brackets each wanted
-    rank, one counting pass checks how many values lie below each bracket, and only the
-    values inside the brackets are ranked. No group is ever gathered whole in one task.
     """
     by = list(by)
     keys = by + ["column_name"]
     long = to_long(df, cols, by)
-    out = quantiles_of_long(long, keys, probs, max_candidates, grid, accuracy)
+    out = quantiles_of_long(long, keys, probs)
     if by:
         return out
     # Without grouping keys every asked column gets rows, even one with no value at all.
@@ -111,27 +98,35 @@ def exact_quantiles(
     return out.unionByName(empty)
 
 
-def quantiles_of_long(
-    long: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    max_candidates: int = 2_000_000,
-    grid: int = 200,
-    accuracy: int = 100_000,
-) -> DataFrame:
-    """Exact quantiles of ``value`` per group ``keys`` of a long frame (see exact_quantiles)."""
+def quantiles_of_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float], ranges: int = 128) -> DataFrame:
+    """Exact quantiles of ``value`` per group ``keys`` of a long frame (see exact_quantiles).
+
+    Equal values are counted first, so ties cost nothing. The distinct values of a group are
+    then cut into ``ranges`` ranges. Their counts tell which range holds a wanted rank, and
+    only the values of those ranges are sorted. The cuts are approximate and decide where
+    the work happens, not the result.
+    """
     keys = list(keys)
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    targets = _rank_targets(counts, keys, probs)
-    biggest = counts.agg(F.max("n")).first()[0] or 0
-
-    if biggest <= max_candidates:
-        ranked = long.withColumn(
-            "rank", F.row_number().over(Window.partitionBy(*keys).orderBy("value")) - 1
-        )
-    else:
-        ranked = _ranked_within_brackets(long, counts, targets, keys, max_candidates, grid, accuracy)
+    present = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    tally = present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    cuts = F.percentile_approx("value", [i / ranges for i in range(1, ranges)], 10 * ranges)
+    groups = tally.groupBy(*keys).agg(F.sum("c").alias("n"), cuts.alias("cuts"))
+    targets = _rank_targets(groups.drop("cuts"), keys, probs)
+    ranged = tally.join(groups.drop("n"), keys).select(
+        *keys, "value", "c", F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).alias("range")
+    )
+
+    before = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    held = ranged.groupBy(*keys, "range").agg(F.sum("c").alias("held"))
+    held = held.withColumn("below", F.coalesce(F.sum("held").over(before), F.lit(0)))
+    ranks = targets.select(*keys, F.explode(F.array("lo", "hi")).alias("rank")).distinct()
+    wanted = held.join(ranks, keys).where((F.col("rank") >= F.col("below")) & (F.col("rank") < F.col("below") + F.col("held")))
+
+    within = Window.partitionBy(*keys, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.join(wanted.select(*keys, "range", "below").distinct(), [*keys, "range"])
+    inside = inside.withColumn("first", F.col("below") + F.coalesce(F.sum("c").over(within), F.lit(0)))
+    ranked = inside.drop("below").join(wanted.select(*keys, "range", "rank"), [*keys, "range"])
+    ranked = ranked.where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("first") + F.col("c")))
 
     lo = ranked.select(*keys, F.col("rank").alias("lo"), F.col("value").alias("v_lo"))
     hi = ranked.select(*keys, F.col("rank").alias("hi"), F.col("value").alias("v_hi"))
@@ -141,67 +136,6 @@ def quantiles_of_long(
     return picked.select(*keys, F.col("n").alias("n_present"), "p", value.alias("value"))
 
 
-def _ranked_within_brackets(
-    long: DataFrame,
-    counts: DataFrame,
-    targets: DataFrame,
-    keys: list[str],
-    max_candidates: int,
-    grid: int,
-    accuracy: int,
-) -> DataFrame:
-    """Ranks of the values near each wanted rank, for groups too large to rank whole."""
-    probs = [i / grid for i in range(grid + 1)]
-    sketch = long.groupBy(*keys).agg(
-        F.percentile_approx("value", probs, accuracy).alias("grid")
-    )
-    slack = 2.0 / accuracy + 1.0 / grid
-    wanted = (
-        targets.select(*keys, "n", F.explode(F.array("lo", "hi")).alias("rank"))
-        .distinct()
-        .join(sketch, keys)
-    )
-    q = F.col("rank").cast("double") / F.greatest(F.col("n") - 1, F.lit(1)).cast("double")
-    lo_i = F.greatest(F.floor((q - F.lit(slack)) * grid), F.lit(0)).cast("int")
-    hi_i = F.least(F.ceil((q + F.lit(slack)) * grid), F.lit(grid)).cast("int")
-    brackets = wanted.select(
-        *keys,
-        "rank",
-        F.when(lo_i <= 0, F.lit(float("-inf"))).otherwise(F.element_at("grid", lo_i + 1)).alias("a"),
-        F.when(hi_i >= grid, F.lit(float("inf"))).otherwise(F.element_at("grid", hi_i + 1)).alias("b"),
-    )
-    # Count the values below each bracket and inside it, to check that it holds its rank.
-    joined = long.join(brackets, keys)
-    checks = joined.groupBy(*keys, "rank", "a", "b").agg(
-        F.count_if(F.col("value") < F.col("a")).alias("below"),
-        F.count_if((F.col("value") >= F.col("a")) & (F.col("value") <= F.col("b"))).alias("inside"),
-    )
-    bad = checks.where(
-        (F.col("below") > F.col("rank")) | (F.col("below") + F.col("inside") <= F.col("rank"))
-    ).count()
-    if bad:
-        # An approximate bracket missed its rank: widen those brackets to the whole group.
-        checks = checks.withColumn(
-            "ok", (F.col("below") <= F.col("rank")) & (F.col("below") + F.col("inside") > F.col("rank"))
-        )
-        checks = checks.select(
-            *keys,
-            "rank",
-            F.when(F.col("ok"), F.col("a")).otherwise(F.lit(float("-inf"))).alias("a"),
-            F.when(F.col("ok"), F.col("b")).otherwise(F.lit(float("inf"))).alias("b"),
-            F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)).alias("below"),
-        )
-    inside = long.join(checks.select(*keys, "rank", "a", "b", "below"), keys).where(
-        (F.col("value") >= F.col("a")) & (F.col("value") <= F.col("b"))
-    )
-    w = Window.partitionBy(*keys, "rank").orderBy("value")
-    return (
-        inside.withColumn("_pos", F.col("below") + F.row_number().over(w) - 1)
-        .where(F.col("_pos") == F.col("rank"))
-        .select(*keys, "rank", "value")
-    )
-
-
 def quartiles(df: DataFrame, cols: Sequence[str], **kw) -> DataFrame:
     """Exact Q1, median and Q3 of each column: (column_name, n_present, q1, median, q3)."""
     q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], **kw)

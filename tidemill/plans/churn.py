@@ -24,7 +24,6 @@ from tidemill.operators.clean import (
     keep_latest,
     null_if_nan,
 )
-from tidemill.operators.encode import MAX_ONE_HOT_LEVELS
 from tidemill.operators.stats import column_stats, quartiles, quartiles_of, select_k_best
 from tidemill.sources.storage import new_run_dir
 from tidemill.sources.tables import read_splits, read_table, write_splits, write_table
@@ -134,13 +133,8 @@ def fit_churn_state(df: DataFrame) -> ChurnState:
     for c in SCALED:
         src = repaired if c == "total_charges" else F.col(c).cast("double")
         aggs += [F.min(src).alias(f"lo_{c}"), F.max(src).alias(f"hi_{c}")]
-    for c in ENCODED:
-        aggs.append(F.approx_count_distinct(c).alias(f"nd_{c}"))
     row = df.agg(*aggs).first()
     state.bounds = {c: [row[f"lo_{c}"], row[f"hi_{c}"]] for c in SCALED}
-    for c in ENCODED:
-        if row[f"nd_{c}"] > 2 * MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{c} has too many levels to one-hot encode")
     lv = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in ENCODED]).first()
     state.levels = {c: [int(v) for v in lv[c]] for c in ENCODED}
     return state

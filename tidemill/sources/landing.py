@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: double-quoted with doubled quotes inside, or unquoted without commas or quotes.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Runs are possessive: they are never given back, so long fields need no stack.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole line of well-formed fields. Matched against the line with a comma in front.
-WELL_FORMED = f"^(?:,{FIELD})+$"
+WELL_FORMED = f"^(?:,{FIELD})++$"
 # Each field, preceded by its comma (so no match is empty).
 TOKEN = f",({FIELD})"
 

@@ -25,6 +25,8 @@ FEATURE_NAMES = [n for n, _ in FEATURES]
 RECORD_TYPE = "struct<" + ",".join(f"{n}:string" for n in FEATURE_NAMES) + ">"
 OBJECT_SCHEMA = "struct<" + ",".join(f"{n}:array<string>" for n in FEATURE_NAMES) + ">"
 LIST_SCHEMA = f"array<{RECORD_TYPE}>"
+# A number, also as text; a cast alone would take Java's "9d" as well.
+NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 REQUEST_COLUMNS = ["request_id", "sent_at", "model_name", "customer_id"]
 
 
@@ -35,9 +37,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     first character selects, then the list of raw records, then the typed records and
     the checks. Spark keeps the stages apart because the parse is not cheap to repeat.
     """
-    text = F.ltrim(F.col("payload"))
-    is_obj = text.startswith("{")
-    is_list = text.startswith("[")
+    # Spark parses the first JSON value and ignores what follows, so the last character counts too.
+    text = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
+    is_obj = text.startswith("{") & text.endswith("}")
+    is_list = text.startswith("[") & text.endswith("]")
     parsed = requests.select(
         "*",
         F.when(is_obj, F.lit("object")).when(is_list, F.lit("list")).alias("_form"),
@@ -59,7 +62,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
     def as_doubles(r: Column) -> Column:
-        return F.struct(*[r.getField(n).try_cast("double").alias(n) for n in FEATURE_NAMES])
+        return F.struct(*[F.when(r.getField(n).rlike(NUMBER_TEXT), r.getField(n).try_cast("double")).alias(n) for n in FEATURE_NAMES])
 
     doubles = staged.select("*", F.transform("_raw", as_doubles).alias("_dbl"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.functions.scalars import whole_hour
 from tidemill.operators import models as M
 from tidemill.sources import requests as R
 from tidemill.sources.storage import path_exists, stable_dir
@@ -24,8 +25,6 @@ REQUEST_SCHEMA = (
 OUTCOME_SCHEMA = "request_id bigint, row_pos int, actual int, observed_at timestamp_ntz"
 # How long after arrival a redelivered copy of a request can still turn up.
 COPY_DELAY = "1 day"
-# How long a window of sending time stays open for late requests.
-LATENESS = "72 hours"
 
 
 def _area(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -55,23 +54,21 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, invalid payloads, records and late arrivals per model and sending hour.
 
-    Windows stay open for 72 hours of lateness (watermark on sending time); results are
-    updated in place as requests arrive.
+    State is one row per model and hour and stays, so a request counts however late it
+    arrives; results are updated in place.
     """
     area = _area(spark, data_dir, "hourly_request_counts")
-    s = table_stream(spark, data_dir, "score_requests", REQUEST_SCHEMA).withColumn("_sent", F.col("sent_at").cast("timestamp"))
-    unique = s.withWatermark("_sent", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
-    parsed = R.parse_requests(unique)
+    parsed = R.parse_requests(request_stream(spark, data_dir)).withColumn("window_start", whole_hour("sent_at"))
     per = parsed.select(
-        "model_name", "_sent",
+        "model_name", "window_start",
         F.col("reason").isNotNull().cast("long").alias("_invalid"),
         F.when(F.col("reason").isNull(), F.size("records")).otherwise(F.lit(0)).cast("long").alias("_records"),
         (F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL 1 HOUR")).cast("long").alias("_late"),
     )
-    counts = per.groupBy("model_name", F.window("_sent", "1 hour").alias("w")).agg(
+    counts = per.groupBy("model_name", "window_start").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("_invalid").alias("invalid"),
         F.sum("_records").alias("records"), F.sum("_late").alias("late"),
-    ).select("model_name", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "requests", "invalid", "records", "late")
+    )
     upsert_batches(counts, f"{area}/windows", f"{area}/_checkpoints/windows")
     schema = StructType.fromDDL(
         "model_name string, window_start timestamp_ntz, requests bigint, invalid bigint, records bigint, late bigint"
@@ -99,7 +96,7 @@ def hourly_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     area = _area(spark, data_dir, "hourly_accuracy")
     preds = R.served_predictions(R.parse_requests(request_stream(spark, data_dir))).select(
         "request_id", "row_pos", "model_name",
-        F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start"), "prediction",
+        whole_hour("sent_at").alias("window_start"), "prediction",
         F.lit(None).cast("struct<observed_at:timestamp_ntz,actual:int>").alias("outcome"),
     )
     outs = table_stream(spark, data_dir, "request_outcomes", OUTCOME_SCHEMA).select(
@@ -158,7 +155,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, model_path: str | N
     model, schema, _ = M.load_model(spark, path)
     records = R.explode_records(R.parse_requests(request_stream(spark, data_dir)))
     typed = records.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema.fields})
-    with_version = typed.join(F.broadcast(prod.select("model_name", "version")), "model_name", "left")
+    with_version = typed.join(prod.select("model_name", "version"), "model_name", "left")
     scored = predict(model, schema, with_version.where(F.col("version").isNotNull())).select(
         "request_id", "row_pos", "model_name", "version", F.col("churn_prediction").alias("prediction")
     ).where(F.col("prediction").isNotNull())
@@ -192,7 +189,7 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     area = _area(spark, data_dir, "monitoring")
     accuracy = hourly_accuracy_stream(spark, data_dir)
     records = D.with_baseline_flag(parse_score_requests(spark, data_dir))
-    records = records.withColumn("window_start", F.date_trunc("hour", "sent_at").cast("timestamp_ntz"))
+    records = records.withColumn("window_start", whole_hour("sent_at"))
     statuses = read_upserts(
         spark, f"{_area(spark, data_dir, 'hourly_accuracy')}/records", ["request_id", "row_pos"], StructType.fromDDL(_STATUS)
     )
@@ -200,7 +197,7 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         records.select("request_id", "row_pos", "sent_at"), ["request_id", "row_pos"]
     )
     preds = D.with_baseline_flag(preds.drop("window_start")).withColumn(
-        "window_start", F.date_trunc("hour", "sent_at").cast("timestamp_ntz")
+        "window_start", whole_hour("sent_at")
     )
     cuts_path = f"{area}/baseline_cuts"
     if not path_exists(spark, cuts_path):

@@ -17,15 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.operators.clean import keep_latest
-from tidemill.sources.storage import path_exists
+from tidemill.sources.storage import is_folder, path_exists
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``name`` of ``data_dir`` with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet table ``name`` of ``data_dir`` with a fixed schema.
+
+    The table is one file or a folder; files added to the folder are read by the next run.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    # Spark streams folders only, so a single file is picked out of the one that holds it.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_to_end(query) -> None:
