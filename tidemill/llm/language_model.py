@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.dictionary import blocks, pack, unpack
-from tidemill.llm.stored import stored
 from tidemill.llm.words import lower_bytes, slices, split_words, text_bytes
+from tidemill.sources.storage import stored
 
 #: Ends every text; no UTF-8 text holds it. Before a text stand two zero bytes.
 END = 0xFF
@@ -66,7 +66,7 @@ def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 inner nodes of the byte's binary tree, from counts of bytes."""
     zeros, ones = np.zeros(counts.shape), np.zeros(counts.shape)
     for depth in range(8):
-        halves = counts.reshape(len(counts), 1 << (depth + 1), -1).sum(axis=2)
+        halves = counts.reshape(len(counts), 2 << depth, 128 >> depth).sum(axis=2)
         zeros[:, 1 << depth : 2 << depth], ones[:, 1 << depth : 2 << depth] = halves[:, ::2], halves[:, 1::2]
     return zeros, ones
 
