@@ -12,7 +12,7 @@ def test_churn_lifecycle_and_importances(spark, sf):
     row = churn_models.churn_lifecycle(spark, sf).first()
     test = churn_models.split_rows(spark, sf).where(F.col("split") == "test").where(F.col("churn").isNotNull())
     share = test.agg(F.avg("churn")).first()[0]
-    assert row.accuracy >= max(share, 1 - share) - 0.05
+    assert row.accuracy >= max(share, 1 - share)
     assert row.promoted == (row.f1 >= 0.75)
     imp = churn_models.feature_importance_churn(spark, sf).collect()
     assert sum(r.importance for r in imp) == pytest.approx(1.0, abs=1e-9)
@@ -21,8 +21,9 @@ def test_churn_lifecycle_and_importances(spark, sf):
 
 def test_round_trip_predicts_the_same_and_checks_schema(spark, sf):
     rows = churn_models.model_round_trip(spark, sf).collect()
-    assert rows and all(r.prediction_before == r.prediction_after for r in rows)
-    model, schema, _ = M.load_model(spark, churn_models.churn_model_path(spark, sf))
+    assert len(rows) == churn_models.split_rows(spark, sf).where("split = 'test'").count()
+    assert all(r.prediction_before == r.prediction_after for r in rows)
+    model, schema, _ = churn_models.churn_model(spark, sf)
     subs = spark.read.parquet(f"{sf}/subscribers.parquet")
     with pytest.raises(ValueError, match="age"):
         M.score(model, schema, subs.drop("age"))

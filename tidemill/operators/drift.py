@@ -21,11 +21,16 @@ SHARE_FLOOR = 1e-6
 BASELINE_DAYS = 7
 
 
-def with_baseline_flag(df: DataFrame, ts: str = "sent_at", model: str = "model_name", days: int = BASELINE_DAYS) -> DataFrame:
+def first_days(records: DataFrame, ts: str = "sent_at", model: str = "model_name") -> DataFrame:
+    """Each model's first day of traffic, at which its baseline begins."""
+    return records.groupBy(model).agg(F.min(F.to_date(ts)).alias("_first_day"))
+
+
+def with_baseline_flag(
+    df: DataFrame, first: DataFrame, ts: str = "sent_at", model: str = "model_name", days: int = BASELINE_DAYS
+) -> DataFrame:
     """Add ``day`` and ``in_baseline``: the first ``days`` calendar days from the model's first day."""
-    dated = df.withColumn("day", F.to_date(ts))
-    first = dated.groupBy(model).agg(F.min("day").alias("_first_day"))
-    return dated.join(first, model).withColumn(
+    return df.withColumn("day", F.to_date(ts)).join(first, model).withColumn(
         "in_baseline", F.col("day") < F.date_add("_first_day", days)
     ).drop("_first_day")
 
@@ -52,26 +57,33 @@ def _psi(shares: DataFrame, keys: list[str]) -> DataFrame:
     return shares.groupBy(*keys).agg(F.sum((q - p) * F.log(q / p)).alias("psi"))
 
 
-def feature_psi(
-    records: DataFrame, cuts: DataFrame, features: Sequence[str], period: str, model: str = "model_name"
-) -> DataFrame:
-    """PSI of each feature per model and period (periods outside the baseline only)."""
+def bin_counts(records: DataFrame, cuts: DataFrame, features: Sequence[str], period: str, model: str = "model_name") -> DataFrame:
+    """Values per model, period, feature and bin. All drift figures follow from these counts."""
     long = to_long(records, features, [model, period, "in_baseline"]).where(F.col("value").isNotNull())
     binned = long.join(cuts, [model, "column_name"]).withColumn("bin", bin_index(F.col("value"), F.col("cuts")))
-    base = binned.where("in_baseline").groupBy(model, "column_name", "bin").agg(F.count(F.lit(1)).alias("_n"))
-    base_tot = base.groupBy(model, "column_name").agg(F.sum("_n").alias("_t"))
-    p = base.join(base_tot, [model, "column_name"]).select(model, "column_name", "bin", (F.col("_n") / F.col("_t")).alias("p"))
-    cur = binned.where(~F.col("in_baseline")).groupBy(model, period, "column_name", "bin").agg(F.count(F.lit(1)).alias("_n"))
-    cur_tot = cur.groupBy(model, period, "column_name").agg(F.sum("_n").alias("_t"))
-    q = cur.join(cur_tot, [model, period, "column_name"]).select(
-        model, period, "column_name", "bin", (F.col("_n") / F.col("_t")).alias("q")
-    )
+    return binned.groupBy(model, period, "in_baseline", "column_name", "bin").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _shares(counts: DataFrame, keys: list[str], level: str, out: str) -> DataFrame:
+    """Each level's share of the counts of its group."""
+    n = counts.groupBy(*keys, level).agg(F.sum("_n").alias("_n"))
+    total = n.groupBy(*keys).agg(F.sum("_n").alias("_t"))
+    return n.join(total, keys).select(*keys, level, (F.col("_n") / F.col("_t")).alias(out))
+
+
+def baseline_shares(counts: DataFrame, model: str = "model_name") -> DataFrame:
+    """(model, column_name, bin, p): share of each bin in the baseline."""
+    return _shares(counts.where("in_baseline"), [model, "column_name"], "bin", "p")
+
+
+def feature_psi(counts: DataFrame, shares: DataFrame, cuts: DataFrame, period: str, model: str = "model_name") -> DataFrame:
+    """PSI of each feature per model and period (periods outside the baseline only)."""
+    now = counts.where(~F.col("in_baseline"))
+    q = _shares(now, [model, period, "column_name"], "bin", "q")
     grid = cuts.select(model, "column_name", "position", F.explode(F.sequence(F.lit(0), F.size("cuts"))).alias("bin"))
-    periods = cur_tot.select(model, period, "column_name")
-    full = periods.join(grid, [model, "column_name"])
-    shares = full.join(p, [model, "column_name", "bin"], "left").join(q, [model, period, "column_name", "bin"], "left")
-    psi = _psi(shares, [model, period, "column_name", "position"])
-    return psi
+    full = now.select(model, period, "column_name").distinct().join(grid, [model, "column_name"])
+    both = full.join(shares, [model, "column_name", "bin"], "left").join(q, [model, period, "column_name", "bin"], "left")
+    return _psi(both, [model, period, "column_name", "position"])
 
 
 def data_drift(feature_scores: DataFrame, period: str, model: str = "model_name") -> DataFrame:

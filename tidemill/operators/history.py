@@ -129,6 +129,13 @@ def register_versions(runs: DataFrame, versions: DataFrame, name: str, threshold
     )
 
 
+def with_versions(versions: DataFrame, added: DataFrame) -> DataFrame:
+    """The registry with ``added`` versions, created now and without tags."""
+    return versions.unionByName(added.select(
+        "*", F.create_map().cast("map<string,string>").alias("tags"), F.localtimestamp().alias("creation_time")
+    ).select(*versions.columns))
+
+
 def promote(versions: DataFrame, runs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Evaluate the newest version of each name; promote it when its run's F1 >= threshold."""
     newest = latest_version(versions)
@@ -176,3 +183,63 @@ def run_tag_values(runs: DataFrame, tag: str = "mlflow.user", param: str = "mode
         F.try_element_at("tags", F.lit(tag)).alias("user"),
         F.try_element_at("params", F.lit(param)).alias("model_type"),
     )
+
+
+def source_runs(uris: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add ``source_run_id``: the run whose model the row's ``model_uri`` loads, else null.
+
+    ``runs:/R/path`` names the run; ``models:/N/V`` the version V of N in ``versions``, or the newest
+    one in stage V when V is no whole number; ``file:`` URIs the folder before ``/artifacts/``.
+    """
+    uri = F.col("model_uri")
+    name, ref = F.regexp_extract(uri, "^models:/(.+)/([^/]+)$", 1), F.regexp_extract(uri, "^models:/(.+)/([^/]+)$", 2)
+    number = F.when(ref.rlike("^[0-9]+$"), ref.try_cast("int"))
+    refs = uris.withColumns({"_name": name, "_version": number, "_stage": F.when(~ref.rlike("^[0-9]+$"), ref)})
+    numbered = versions.groupBy(F.col("name").alias("_name"), F.col("version").alias("_version")).agg(F.max("run_id").alias("_by_version"))
+    staged = versions.groupBy(F.col("name").alias("_name"), F.col("stage").alias("_stage")).agg(
+        F.max(F.struct("version", "run_id")).alias("_newest")
+    )
+    found = refs.join(numbered, ["_name", "_version"], "left").join(staged, ["_name", "_stage"], "left")
+    run = (
+        F.when(uri.startswith("runs:/"), F.regexp_extract(uri, "^runs:/([^/]+)/.", 1))
+        .when(uri.startswith("models:/"), F.coalesce("_by_version", "_newest.run_id"))
+        .when(uri.startswith("file:"), F.regexp_extract(uri, "([^/]+)/artifacts/", 1))
+    )
+    return found.select(*uris.columns, F.nullif(run, F.lit("")).alias("source_run_id"))
+
+
+def model_lineage(versions: DataFrame, runs: DataFrame, experiments: DataFrame, saved: DataFrame) -> DataFrame:
+    """Every registered version with the run, experiment and F1 its URI leads to, and whether a model is saved."""
+    traced = source_runs(versions.select("name", "version", "stage", "model_uri"), versions)
+    run = runs.select(
+        F.col("run_id").alias("source_run_id"), "experiment_id", F.col("status").alias("run_status"), first_metric(F1_KEYS).alias("f1")
+    )
+    names = experiments.select("experiment_id", F.col("name").alias("experiment_name"))
+    models = saved.select(F.col("run_id").alias("source_run_id"), F.lit(True).alias("_saved")).distinct()
+    return traced.join(run, "source_run_id", "left").join(names, "experiment_id", "left").join(models, "source_run_id", "left").select(
+        "name", "version", "stage", "model_uri", "source_run_id", "experiment_name", "run_status", "f1",
+        F.coalesce("_saved", F.lit(False)).alias("has_model"),
+    )
+
+
+def sweep_report(runs: DataFrame, metric: str = "accuracy") -> DataFrame:
+    """Per experiment and setting of finished runs: how many, their mean and best ``metric``, the best run.
+
+    Ties for the best go to the latest start, then the greatest run_id. A setting that is no whole
+    number is an error.
+    """
+    def param(key: str) -> Column:
+        return F.try_element_at("params", F.lit(key))
+
+    settings = ["experiment_id", "model_type", "n_estimators", "max_depth"]
+    tried = runs.where(F.col("status") == "FINISHED").select(
+        "experiment_id", param("model_type").alias("model_type"),
+        *[F.when(param(k).rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(param(k)).cast("long"))
+          .when(param(k).isNotNull(), F.raise_error(F.concat(F.lit(f"{k} is no whole number: "), param(k))).cast("long")).alias(k)
+          for k in settings[2:]],
+        metric_value(metric).alias("_value"), "start_time", "run_id",
+    )
+    scored = F.when(F.col("_value").isNotNull(), F.struct("_value", "start_time", "run_id"))
+    return tried.groupBy(*settings).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count("_value").alias("n_scored"), F.avg("_value").alias("mean_value"), F.max(scored).alias("_best")
+    ).select(*settings, "n_runs", "n_scored", "mean_value", F.col("_best._value").alias("best_value"), F.col("_best.run_id").alias("best_run_id"))

@@ -24,8 +24,9 @@ from tidemill.operators.encode import (
 )
 from tidemill.operators.quality import expect_not_null, quality_gate, sample_rows, validate_table
 from tidemill.sources import landing
-from tidemill.sources.storage import new_run_dir
-from tidemill.sources.tables import read_table, write_table
+from tidemill.functions.scalars import to_datetime
+from tidemill.sources.storage import new_run_dir, stored
+from tidemill.sources.tables import read_table, replace_named, stage_csv, write_table
 
 BANK_TABLE = "bank_customers"
 DROPS_TABLE = "bank_csv_drops"
@@ -125,31 +126,27 @@ def merge_latest(golden: DataFrame, landed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def ingest_bank_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_bank_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landing drops into typed golden rows, store them, quarantine bad lines.
 
-    Reads the lines with the fixed header schema (never inferred types). Stores the
-    golden table and the quarantine (file_name, received_at, line_no, line, reason),
-    and returns the stored golden rows.
+    Reads the lines with the fixed header schema (never inferred types). Replaces the
+    tables ``bank_golden`` and ``bank_quarantine`` (file_name, received_at, line_no, line,
+    reason), and returns the golden rows. Lines are parsed once.
     """
-    out = out_dir or new_run_dir(spark, data_dir, "ingest_bank_drops")
-    parsed = parse_drops(read_table(spark, data_dir, DROPS_TABLE))
-    write_table(landing.good_rows(parsed), f"{out}/golden")
-    write_table(landing.quarantine_rows(parsed), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/golden")
+    parsed = stored(parse_drops(read_table(spark, data_dir, DROPS_TABLE)))
+    replace_named(spark, data_dir, "bank_quarantine", landing.quarantine_rows(parsed))
+    return replace_named(spark, data_dir, "bank_golden", landing.good_rows(parsed))
 
 
 def bank_golden_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the parsed landing drops into the golden table: newest record per customer.
 
     Merging the same drops again changes nothing, and a file delivered twice gives the
-    same result as once, because the merge keeps one winner per customer.
+    same result as once, because the merge keeps one winner per customer. The result
+    replaces the table ``bank_customers``.
     """
-    out = new_run_dir(spark, data_dir, "bank_golden_upsert")
-    landed = ingest_bank_drops(spark, data_dir, out_dir=f"{out}/landing")
-    merged = merge_latest(read_table(spark, data_dir, BANK_TABLE), landed)
-    write_table(merged, f"{out}/golden")
-    return spark.read.parquet(f"{out}/golden")
+    landed = ingest_bank_drops(spark, data_dir)
+    return replace_named(spark, data_dir, BANK_TABLE, merge_latest(read_table(spark, data_dir, BANK_TABLE), landed))
 
 
 def validate_golden_table(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
@@ -180,10 +177,8 @@ def quality_gate_bank(
 
 
 def bank_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the golden bank table into the numeric feature table and store it."""
-    out = new_run_dir(spark, data_dir, "bank_feature_table")
-    write_table(feature_table(read_table(spark, data_dir, BANK_TABLE)), f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    """Encode the golden bank table into the numeric feature table; replaces ``bank_features``."""
+    return replace_named(spark, data_dir, "bank_features", feature_table(read_table(spark, data_dir, BANK_TABLE)))
 
 
 def bank_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,13 +188,20 @@ def bank_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table; the returned frame is then empty. Each run starts from the raw drops, so a
     rerun after a failed step gives the same tables.
     """
-    out = new_run_dir(spark, data_dir, "bank_data_job")
-    golden = ingest_bank_drops(spark, data_dir, out_dir=f"{out}/landing")
+    golden = ingest_bank_drops(spark, data_dir)
     if not validate_table(golden).first()["is_valid"]:
         return spark.createDataFrame([], feature_table(golden).schema)
     feats = feature_table(golden, extra_drops=["file_name", "received_at", "line_no"])
-    write_table(feats, f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    return replace_named(spark, data_dir, "bank_features", feats)
+
+
+def stage_bank_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the bank table as headed CSV for other tools; return the rows read back from it.
+
+    Column types come from the values in the file; drop_date becomes midnight of its day.
+    """
+    back = stage_csv(spark, data_dir, BANK_TABLE, read_table(spark, data_dir, BANK_TABLE))
+    return back.withColumn("drop_date", to_datetime("drop_date"))
 
 
 def bank_training_prep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.scalars import split_label
-from tidemill.operators import history as H
 from tidemill.operators import models as M
+from tidemill.operators.history import with_versions
 from tidemill.operators.metrics import classification_metrics
 from tidemill.operators.stats import select_k_best, selected_features
 from tidemill.plans import bank
-from tidemill.plans.tracking import record_run
-from tidemill.sources.storage import new_run_dir
-from tidemill.sources.tables import read_table, write_csv, write_table
+from tidemill.plans.tracking import history_path, newest_model, open_model, record_run, save_run_model
+from tidemill.sources.storage import stored
+from tidemill.sources.tables import read_table, replace_named, stage_csv
 
 MODEL_NAME = "bank-churn-w00"
+EXPERIMENT = "bank-churn"
 K_BEST = 10
 FOREST = {"trees": 100, "depth": 10, "leaf": 1, "seed": 42}
 
@@ -27,94 +28,85 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("split", split_label(42, 0.2, "CustomerId"))
 
 
-def train_bank_model(spark: SparkSession, data_dir: str, model_type: str, out: str) -> tuple[dict, str]:
-    """Select, split, fit, evaluate, record and save one bank model. Returns (result, path)."""
+def train_bank_model(spark: SparkSession, data_dir: str, model_type: str) -> dict:
+    """Select, split, fit, evaluate, record and save one bank model. Returns its figures and URI."""
     if model_type not in M.MODEL_TYPES:
         raise ValueError(f"unknown model_type {model_type!r}; choose one of {M.MODEL_TYPES}")
-    rows = training_split(spark, data_dir)
-    write_table(rows, f"{out}/split_rows")
-    rows = spark.read.parquet(f"{out}/split_rows")
-    scores = select_k_best(rows, "label", bank.TRAINING_FEATURES, K_BEST)
-    feats = selected_features(scores)
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
+    rows = stored(training_split(spark, data_dir))
+    feats = selected_features(select_k_best(rows, "label", bank.TRAINING_FEATURES, K_BEST))
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    forest = FOREST if model_type == "RandomForest" else {}
     if model_type == "SVM":
         model = M.svm_rbf(train, "label", feats)
     else:
-        model = M.classifier_pipeline(train, "label", feats, model_type, **(FOREST if model_type == "RandomForest" else {})).fit(train)
+        model = M.classifier_pipeline(train, "label", feats, model_type, **forest).fit(train)
     scored = model.transform(test).withColumn("pred", F.col("prediction").cast("int"))
     m = classification_metrics(scored, "label", "pred").first()
     metrics = {k: float(m[k]) for k in ("accuracy", "precision", "recall", "f1")}
-    n_train, n_test = train.count(), int(m["n_records"] or 0)
-    params = {"model_type": model_type, "k": K_BEST, "features": ",".join(feats), **(FOREST if model_type == "RandomForest" else {})}
-    run_id = record_run(spark, data_dir, "bank-churn", params, metrics)
-    path = f"{out}/model"
-    M.save_model(spark, model, path, M.schema_of(rows, feats), {"run_id": run_id, "features": feats, "model_type": model_type})
-    result = {"model_type": model_type, "n_train": n_train, "n_test": n_test, **metrics, "run_id": run_id}
-    return result, path
+    params = {"model_type": model_type, "k": K_BEST, "features": ",".join(feats), **forest}
+    run_id = record_run(spark, data_dir, EXPERIMENT, params, metrics)
+    uri = save_run_model(
+        spark, data_dir, EXPERIMENT, run_id, model, M.schema_of(rows, feats), {"features": feats, "model_type": model_type}
+    )
+    return {"model_type": model_type, "n_train": train.count(), "n_test": int(m["n_records"]), **metrics, "run_id": run_id, "uri": uri}
 
 
 def bank_train_evaluate(spark: SparkSession, data_dir: str, model_type: str = "RandomForest") -> DataFrame:
     """Train a bank churn classifier and report hold-out accuracy, precision, recall, F1."""
-    if model_type not in M.MODEL_TYPES:
-        raise ValueError(f"unknown model_type {model_type!r}; choose one of {M.MODEL_TYPES}")
-    out = new_run_dir(spark, data_dir, "bank_train_evaluate")
-    r, _ = train_bank_model(spark, data_dir, model_type, out)
+    r = train_bank_model(spark, data_dir, model_type)
     return spark.createDataFrame(
         [(r["model_type"], r["n_train"], r["n_test"], r["accuracy"], r["precision"], r["recall"], r["f1"])],
         "model_type string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double",
     )
 
 
-def validate_saved(spark: SparkSession, data_dir: str, path: str, test: DataFrame, out: str) -> DataFrame:
-    """Score hold-out rows (label column 'target') with a saved model and report metrics."""
-    model, schema, meta = M.load_model(spark, path)
+def bank_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the hold-out rows with the bank model saved last; one-row report, also as CSV.
+
+    The split depends on CustomerId alone, so these are the rows the model was not fitted on.
+    The metrics are added to the model's run. A model is trained first when none is saved.
+    """
+    uri = newest_model(spark, data_dir, EXPERIMENT) or train_bank_model(spark, data_dir, "RandomForest")["uri"]
+    model, schema, meta = open_model(spark, data_dir, uri)
+    test = training_split(spark, data_dir).where(F.col("split") == "test").withColumnRenamed("label", "target")
     scored = M.score(model, schema, test).withColumn("pred", F.col("prediction").cast("int"))
-    report = classification_metrics(scored, "target", "pred", f1_name="f1_score").drop("n_records")
+    report = stored(classification_metrics(scored, "target", "pred", f1_name="f1_score").drop("n_records"))
     row = report.first()
-    record_run(
-        spark, data_dir, "bank-churn", {}, {f"test_{k}": row[k] for k in ("accuracy", "precision", "recall")} | {"test_f1": row["f1_score"]},
-        run_id=meta["run_id"],
-    )
-    write_csv(report, f"{out}/validation_report")
+    metrics = {"test_accuracy": row["accuracy"], "test_precision": row["precision"], "test_recall": row["recall"], "test_f1": row["f1_score"]}
+    record_run(spark, data_dir, EXPERIMENT, {}, metrics, run_id=meta["run_id"])
+    stage_csv(spark, data_dir, "bank_validation_report", report)
     return report
 
 
-def bank_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the saved bank forest on its hold-out rows; one-row report, also as CSV."""
-    out = new_run_dir(spark, data_dir, "bank_validate_model")
-    _, path = train_bank_model(spark, data_dir, "RandomForest", out)
-    test = spark.read.parquet(f"{out}/split_rows").where(F.col("split") == "test").withColumnRenamed("label", "target")
-    return validate_saved(spark, data_dir, path, test, out)
+def best_saved_run(spark: SparkSession, data_dir: str) -> str:
+    """URI of the recorded bank run with the highest accuracy; ties go to the latest."""
+    runs = spark.read.parquet(history_path(spark, data_dir)).where((F.col("experiment_id") == EXPERIMENT) & (F.col("key") == "accuracy"))
+    best = runs.orderBy(F.desc("metric_value"), F.desc("start_time"), F.desc("run_id")).first()
+    return f"runs:/{best['run_id']}/model"
 
 
 def bank_release_and_score(spark: SparkSession, data_dir: str, name: str = MODEL_NAME) -> DataFrame:
     """Train and evaluate, register as the next version, load back and score a request batch.
 
     The request batch is the current bank training rows. Each row is scored by the newly
-    registered version and by the best recorded run of the bank experiment.
+    registered version (``prediction``) and by the best recorded bank run (``best_run_prediction``).
     """
-    out = new_run_dir(spark, data_dir, "bank_release_and_score")
-    result, path = train_bank_model(spark, data_dir, "RandomForest", out)
+    result = train_bank_model(spark, data_dir, "RandomForest")
     versions = read_table(spark, data_dir, "model_versions")
-    top = versions.where(F.col("name") == F.lit(name)).agg(F.max("version")).first()[0] or 0
-    version = int(top) + 1
-    write_table(
-        spark.createDataFrame([(name, version, result["run_id"], "None", f"runs:/{result['run_id']}/model")],
-                              "name string, version int, run_id string, stage string, model_uri string"),
-        f"{out}/registered",
-    )
-    model, schema, _ = M.load_model(spark, path)
-    batch = spark.read.parquet(f"{out}/split_rows")
-    scored = M.score(model, schema, batch).select("CustomerId", F.col("prediction").cast("int").alias("prediction"))
-    runs = read_table(spark, data_dir, "runs")
-    best = H.best_run(runs, "accuracy").first()
-    best_uri = best["model_uri"] if best else None
-    by_version = scored.select(
-        "CustomerId", F.lit(name).alias("model_name"), F.lit(version).alias("version"),
-        F.lit(f"models:/{name}/{version}").alias("model_uri"), "prediction", F.lit(best_uri).alias("best_run_uri"),
+    version = int(versions.where(F.col("name") == F.lit(name)).agg(F.max("version")).first()[0] or 0) + 1
+    new = spark.createDataFrame([(name, version, result["run_id"], "None", result["uri"])],
+                                "name string, version int, run_id string, stage string, model_uri string")
+    registry = replace_named(spark, data_dir, "model_versions", with_versions(versions, new))
+    uri, best_uri = f"models:/{name}/{version}", best_saved_run(spark, data_dir)
+    batch = training_split(spark, data_dir)
+    model, schema, _ = open_model(spark, data_dir, uri, registry)
+    scored = M.score(model, schema, batch).select(*batch.columns, F.col("prediction").cast("int").alias("_released"))
+    best, best_schema, _ = open_model(spark, data_dir, best_uri)
+    return M.score(best, best_schema, scored).select(
+        "CustomerId", F.lit(name).alias("model_name"), F.lit(version).alias("version"), F.lit(uri).alias("model_uri"),
+        F.col("_released").alias("prediction"), F.lit(best_uri).alias("best_run_uri"),
+        F.col("prediction").cast("int").alias("best_run_prediction"),
     )
-    return by_version
 
 
 def fit_logistic_bank(spark: SparkSession, data_dir: str) -> DataFrame:

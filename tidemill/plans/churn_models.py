@@ -12,16 +12,19 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemill.operators import models as M
 from tidemill.operators.clean import keep_latest
+from tidemill.operators.history import with_versions
 from tidemill.operators.metrics import classification_metrics
 from tidemill.plans import churn
-from tidemill.plans.tracking import record_run
-from tidemill.sources.storage import new_run_dir, path_exists, stable_dir
-from tidemill.sources.tables import read_table, write_table
+from tidemill.plans.tracking import new_run_id, newest_model, open_model, record_run, save_run_model
+from tidemill.sources.storage import new_run_dir
+from tidemill.sources.tables import read_table, replace_named
 
 MODEL_NAME = "subscriber-churn-w00"
+EXPERIMENT = "churn-lifecycle"
 PROMOTION_F1 = 0.75
 FOREST = {"trees": 100, "depth": 10, "leaf": 1, "seed": 42}
 PREFIX = "f_"
@@ -42,27 +45,31 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.with_split(churn.churn_table(spark, data_dir))
 
 
-def train_forest(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Fit preprocessing on all subscribers and the forest on complete train rows; save."""
+def train_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, StructType, dict]:
+    """Fit preprocessing on all subscribers and the forest on complete train rows."""
     subs = churn.churn_table(spark, data_dir)
     state = churn.fit_churn_state(subs)
     prep = preprocessing_stages(state)
     names = [PREFIX + n for n in state.feature_names()]
     train = split_rows(spark, data_dir).where(F.col("split") == "train")
-    ready = prep[1].transform(prep[0].transform(train)).where("_complete")
+    ready = complete_rows(prep, train)
     asm = M.assembler(names)
     forest = M.forest_classifier("churn", **FOREST).fit(asm.transform(ready))
-    model = PipelineModel(stages=[*prep, asm, forest])
     meta = {"state": state.to_json(), "features": state.feature_names(), "params": FOREST}
-    M.save_model(spark, model, path, M.schema_of(subs, RAW_INPUTS), meta)
+    return PipelineModel(stages=[*prep, asm, forest]), M.schema_of(subs, RAW_INPUTS), meta
 
 
-def churn_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the churn forest trained on ``data_dir``; trained and saved on first use."""
-    path = stable_dir(spark, data_dir, "models", "churn-forest")
-    if not path_exists(spark, f"{path}/info"):
-        train_forest(spark, data_dir, path)
-    return path
+def complete_rows(prep: list[SQLTransformer], rows: DataFrame) -> DataFrame:
+    """Rows with every feature and the label."""
+    return prep[1].transform(prep[0].transform(rows)).where("_complete AND churn IS NOT NULL")
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, StructType, dict]:
+    """The churn forest saved last; the first use trains and saves one."""
+    uri = newest_model(spark, data_dir, EXPERIMENT)
+    if uri is None:
+        uri = save_run_model(spark, data_dir, EXPERIMENT, new_run_id(), *train_forest(spark, data_dir))
+    return open_model(spark, data_dir, uri)
 
 
 def predict(model: PipelineModel, schema, rows: DataFrame) -> DataFrame:
@@ -74,41 +81,43 @@ def predict(model: PipelineModel, schema, rows: DataFrame) -> DataFrame:
     )
 
 
-def evaluate(spark: SparkSession, data_dir: str, model: PipelineModel, schema) -> tuple[dict, int, int]:
+def evaluate(spark: SparkSession, data_dir: str, model: PipelineModel, schema: StructType) -> tuple[dict, int, int]:
+    """Hold-out metrics and the numbers of complete train and test rows. Only test rows are scored."""
     rows = split_rows(spark, data_dir)
-    scored = predict(model, schema, rows).where(F.col("p_churn").isNotNull())
-    counts = {r["split"]: r["n"] for r in scored.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    m = classification_metrics(scored.where(F.col("split") == "test"), "churn", "churn_prediction").first()
-    metrics = {k: float(m[k]) for k in ("accuracy", "precision", "recall", "f1")}
-    return metrics, int(counts.get("train", 0)), int(counts.get("test", 0))
+    n_train = complete_rows(model.stages[:2], rows.where(F.col("split") == "train")).count()
+    test = rows.where((F.col("split") == "test") & F.col("churn").isNotNull())
+    scored = predict(model, schema, test).where(F.col("p_churn").isNotNull())
+    m = classification_metrics(scored, "churn", "churn_prediction").first()
+    if m is None:
+        return dict.fromkeys(("accuracy", "precision", "recall", "f1"), 0.0), n_train, 0
+    return {k: float(m[k]) for k in ("accuracy", "precision", "recall", "f1")}, n_train, int(m["n_records"])
 
 
 def churn_lifecycle(spark: SparkSession, data_dir: str, name: str = MODEL_NAME, on_promoted=None) -> DataFrame:
-    """Preprocess, split, fit the forest, evaluate, register, promote when F1 >= 0.75.
+    """Preprocess, split, fit the forest, evaluate, save, register, promote when F1 >= 0.75.
 
-    The new version is max(existing versions of the name, 0) + 1 in a copy of the
-    registry written to the run folder. ``on_promoted(spark, data_dir, registry_path)``
-    starts request scoring and monitoring, and runs only when the model is promoted.
+    Every run trains on the current subscribers. The new version is max(existing versions of
+    the name, 0) + 1; the registry with it replaces the lasting table ``model_versions``.
+    ``on_promoted(spark, data_dir, uri)`` starts scoring and monitoring, and runs only when
+    the model is promoted.
     """
-    out = new_run_dir(spark, data_dir, "churn_lifecycle")
-    path = churn_model_path(spark, data_dir)
-    model, schema, meta = M.load_model(spark, path)
+    model, schema, meta = train_forest(spark, data_dir)
     metrics, n_train, n_test = evaluate(spark, data_dir, model, schema)
     versions = read_table(spark, data_dir, "model_versions")
     top = versions.where(F.col("name") == F.lit(name)).agg(F.max("version")).first()[0] or 0
     version = int(top) + 1
     promoted = metrics["f1"] >= PROMOTION_F1
     imp = {f"importance.{r['feature']}": r["importance"] for r in M.importances(spark, model.stages[-1], meta["features"]).collect()}
-    run_id = record_run(spark, data_dir, "churn-lifecycle", {**FOREST, "model": "RandomForest"}, {**metrics, **imp})
+    run_id = record_run(spark, data_dir, EXPERIMENT, {**FOREST, "model": "RandomForest"}, {**metrics, **imp})
+    model_uri = save_run_model(spark, data_dir, EXPERIMENT, run_id, model, schema, meta)
     new_row = spark.createDataFrame(
-        [(name, version, run_id, "Production" if promoted else "None", f"runs:/{run_id}/model")],
+        [(name, version, run_id, "Production" if promoted else "None", model_uri)],
         "name string, version int, run_id string, stage string, model_uri string",
-    ).withColumn("tags", F.create_map().cast("map<string,string>")).withColumn("creation_time", F.localtimestamp())
-    registry = versions.unionByName(new_row.select(*versions.columns))
-    write_table(registry, f"{out}/registry")
-    if promoted and on_promoted is not None:
-        on_promoted(spark, data_dir, f"{out}/registry")
+    )
+    replace_named(spark, data_dir, "model_versions", with_versions(versions, new_row))
     uri = f"models:/{name}/Production" if promoted else None
+    if promoted and on_promoted is not None:
+        on_promoted(spark, data_dir, uri)
     return spark.createDataFrame(
         [(n_train, n_test, metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], promoted, version, uri)],
         "n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double, "
@@ -118,27 +127,27 @@ def churn_lifecycle(spark: SparkSession, data_dir: str, name: str = MODEL_NAME,
 
 def feature_importance_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the churn forest by feature name, rank 1 for the largest."""
-    model, _, meta = M.load_model(spark, churn_model_path(spark, data_dir))
+    model, _, meta = churn_model(spark, data_dir)
     return M.importances(spark, model.stages[-1], meta["features"])
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the model in memory and of its copy saved and loaded, on test rows."""
-    model, schema, meta = M.load_model(spark, churn_model_path(spark, data_dir))
-    out = new_run_dir(spark, data_dir, "model_round_trip")
-    M.save_model(spark, model, f"{out}/model", schema, meta)
-    again, schema2, _ = M.load_model(spark, f"{out}/model")
+    """Predictions of the forest just fitted and of its copy saved and loaded, for every test row.
+
+    A row that lacks a feature has no prediction, before or after.
+    """
+    model, schema, meta = train_forest(spark, data_dir)
+    again, schema2, _ = open_model(spark, data_dir, save_run_model(spark, data_dir, EXPERIMENT, new_run_id(), model, schema, meta))
     test = split_rows(spark, data_dir).where(F.col("split") == "test")
     before = predict(model, schema, test).select(*test.columns, F.col("churn_prediction").alias("prediction_before"))
-    after = predict(again, schema2, before).select(
+    return predict(again, schema2, before).select(
         "subscriber_id", "prediction_before", F.col("churn_prediction").alias("prediction_after")
     )
-    return after.where(F.col("prediction_before").isNotNull())
 
 
 def score_batch_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability and prediction for every current subscriber (latest row each)."""
-    model, schema, _ = M.load_model(spark, churn_model_path(spark, data_dir))
+    model, schema, _ = churn_model(spark, data_dir)
     current = keep_latest(churn.churn_table(spark, data_dir), ["subscriber_id"], ["updated_at"])
     scored = predict(model, schema, current)
     return scored.select("subscriber_id", F.col("p_churn").alias("probability"), F.col("churn_prediction").alias("prediction"))

@@ -19,7 +19,7 @@ from tidemill.functions.scalars import (
 from tidemill.functions.text import normalise_label
 from tidemill.operators.clean import keep_latest
 from tidemill.operators.regression import ols
-from tidemill.operators.timeseries import latest_rows, missing_days, previous_value
+from tidemill.operators.timeseries import backfill, lag_feature, latest_rows, missing_days, previous_value
 from tidemill.sources.storage import new_run_dir
 from tidemill.sources.tables import read_table, write_table
 
@@ -78,6 +78,24 @@ def demand_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_days(raw, "date", SERIES).select(*SERIES, "date", "gap_days")
 
 
+def demand_regular_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per series and calendar day, missing readings filled from the next day that has one.
+
+    A series' first day takes its own demand as the previous day's.
+    """
+    readings = ["average_temperature", "rainfall", "price_per_kg", "demand"]
+    days = demand_features(spark, data_dir).select(
+        *SERIES, "date", F.lit(True).alias("recorded"), *[F.nullif(F.col(c), F.lit(float("nan"))).alias(c) for c in readings]
+    )
+    gaps = missing_days(days, "date", SERIES).select(*SERIES, "date", F.lit(False).alias("recorded"))
+    full = days.unionByName(gaps, allowMissingColumns=True)
+    for c in readings:
+        full = backfill(full, c, "date", SERIES)
+    lagged = lag_feature(lag_feature(full, "demand", "date", SERIES, out="previous_days_demand"), "date", "date", SERIES, out="_before")
+    previous = F.when(F.col("_before").isNull(), F.col("demand")).otherwise(F.col("previous_days_demand"))
+    return lagged.withColumn("previous_days_demand", previous).drop("_before")
+
+
 def formula_baseline(features: DataFrame, base: float = DEMAND_BASE) -> DataFrame:
     """Noise-free demand formula per series day and its residual against recorded demand."""
     first_year = F.min("year").over(Window.partitionBy(*SERIES))

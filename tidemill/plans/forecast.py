@@ -6,13 +6,13 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.scalars import split_label
+from tidemill.functions.scalars import calendar_features, split_label
 from tidemill.operators import models as M
 from tidemill.operators.clean import drop_missing, no_nulls
 from tidemill.operators.metrics import regression_metrics
 from tidemill.operators.quality import quality_gate
 from tidemill.plans import demand
-from tidemill.plans.tracking import record_run
+from tidemill.plans.tracking import new_run_id, record_run, save_run_model
 from tidemill.sources.storage import new_run_dir
 from tidemill.sources.tables import read_table
 
@@ -42,6 +42,26 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of the day after each series' last one, by a forest fitted on all complete days.
+
+    Weather, price and the previous demand are the latest known ones of the series, the day is no
+    holiday, and April and October are promotion months. A series that never had one of these
+    readings gets no forecast.
+    """
+    days = demand.demand_features(spark, data_dir)
+    rows = days.where(no_nulls(DEMAND_FEATURES + ["demand"]))
+    model = Pipeline(stages=[M.assembler(DEMAND_FEATURES), M.forest_regressor("demand", **DEMAND_FOREST)]).fit(rows)
+    save_run_model(spark, data_dir, "next-day-demand", new_run_id(), model, M.schema_of(rows, DEMAND_FEATURES), {"label": "demand"})
+    known = {"previous_days_demand": "demand"} | {c: c for c in ("average_temperature", "rainfall", "price_per_kg")}
+    latest = days.groupBy(*demand.SERIES).agg(
+        F.date_add(F.max("date"), 1).alias("date"), *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).alias(out) for out, c in known.items()]
+    )
+    ahead = latest.withColumns({**calendar_features("date"), "holiday": F.lit(0)}).withColumn("promo", F.col("month").isin(4, 10).cast("int"))
+    forecast = F.when(no_nulls(list(known)), F.col("prediction")).alias("forecast")
+    return model.transform(ahead).select(*demand.SERIES, "date", forecast)
+
+
 def gated_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null check on total_charges, clean when it fails, split, least squares, save.
 

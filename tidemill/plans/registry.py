@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import history as H
-from tidemill.sources.storage import new_run_dir, path_exists, stable_dir
-from tidemill.sources.tables import read_table, write_table
+from tidemill.sources.storage import path_exists, stable_dir, stored
+from tidemill.sources.tables import read_table, replace_named, write_table
 
 DEFAULT_MODEL = "subscriber-churn-w00"
 
@@ -52,31 +52,44 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.latest_version(read_table(spark, data_dir, "model_versions"))
 
 
-def register_model_versions(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
-    """New versions for qualifying finished runs, appended to a copy of the registry."""
-    out = new_run_dir(spark, data_dir, "register_model_versions")
-    versions = read_table(spark, data_dir, "model_versions")
-    new = H.register_versions(read_table(spark, data_dir, "runs"), versions, name)
-    write_table(new, f"{out}/new_versions")
-    added = spark.read.parquet(f"{out}/new_versions")
-    registry = versions.unionByName(added, allowMissingColumns=True)
-    write_table(registry, f"{out}/registry")
+def register_model_versions(
+    spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL, versions: DataFrame | None = None
+) -> DataFrame:
+    """New versions for qualifying finished runs, appended to the registry.
+
+    Starts from ``versions``, by default the stored ``model_versions``, so that a rerun gives
+    the same rows; the result replaces the lasting table ``model_versions``. To go on from what
+    an earlier job registered, pass ``named_table(spark, data_dir, "model_versions")``.
+    """
+    versions = read_table(spark, data_dir, "model_versions") if versions is None else versions
+    added = stored(H.register_versions(read_table(spark, data_dir, "runs"), versions, name))
+    replace_named(spark, data_dir, "model_versions", H.with_versions(versions, added))
     return added
 
 
-def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_model(spark: SparkSession, data_dir: str, versions: DataFrame | None = None) -> DataFrame:
     """Promote each model's newest version to Production when its run's F1 reaches 0.75.
 
-    The registry with the new stages is written to the run folder.
+    The registry with the new stages replaces the lasting table ``model_versions``; ``versions``
+    is as for ``register_model_versions``.
     """
-    out = new_run_dir(spark, data_dir, "promote_model")
-    versions = read_table(spark, data_dir, "model_versions")
-    write_table(H.promote(versions, read_table(spark, data_dir, "runs")), f"{out}/decisions")
-    decisions = spark.read.parquet(f"{out}/decisions")
-    write_table(H.apply_promotions(versions, decisions), f"{out}/registry")
+    versions = read_table(spark, data_dir, "model_versions") if versions is None else versions
+    decisions = stored(H.promote(versions, read_table(spark, data_dir, "runs")))
+    replace_named(spark, data_dir, "model_versions", H.apply_promotions(versions, decisions))
     return decisions
 
 
+def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run, experiment and F1 behind every registered version, and whether its model was saved."""
+    tables = [read_table(spark, data_dir, t) for t in ("model_versions", "runs", "experiments", "saved_models")]
+    return H.model_lineage(*tables)
+
+
+def sweep_report(spark: SparkSession, data_dir: str, metric: str = "accuracy") -> DataFrame:
+    """Mean and best metric of every hyperparameter setting tried in each experiment."""
+    return H.sweep_report(read_table(spark, data_dir, "runs"), metric)
+
+
 def resolve_model(spark: SparkSession, data_dir: str, stage: str = "Production") -> DataFrame:
     """For every model name, its newest version in the given stage."""
     return H.resolve_model(read_table(spark, data_dir, "model_versions"), stage=stage)

@@ -15,8 +15,8 @@ from tidemill.operators.clean import keep_latest
 from tidemill.operators.metrics import classification_metrics, confusion_matrix
 from tidemill.operators.stats import to_long
 from tidemill.sources import requests as R
-from tidemill.sources.storage import new_run_dir, path_exists, stable_dir
-from tidemill.sources.tables import read_table, write_table
+from tidemill.sources.storage import path_exists, stable_dir, stored
+from tidemill.sources.tables import read_table, replace_named, write_table
 
 REQUESTS = "score_requests"
 OUTCOMES = "request_outcomes"
@@ -101,59 +101,38 @@ def request_features_from_training(spark: SparkSession, data_dir: str) -> DataFr
     return churn.features(request_records(spark, data_dir), state, key=RECORD_KEY, label=None)
 
 
-def drift_inputs(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Records and served predictions, each flagged with day and in_baseline.
-
-    Both are parsed from the log once and stored in ``out``; the many aggregates of the
-    drift computation then read the stored tables instead of parsing JSON again.
-    """
-    write_table(parsed_requests(spark, data_dir), f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    write_table(D.with_baseline_flag(R.explode_records(parsed)), f"{out}/records")
-    write_table(D.with_baseline_flag(R.served_predictions(parsed)), f"{out}/predictions")
-    return spark.read.parquet(f"{out}/records"), spark.read.parquet(f"{out}/predictions")
-
-
-def drift_scores(recs: DataFrame, preds: DataFrame, cuts: DataFrame, period: str) -> DataFrame:
+def drift_scores(counts: DataFrame, shares: DataFrame, cuts: DataFrame, preds: DataFrame, period: str) -> DataFrame:
     """Data and prediction drift per model and period outside the baseline."""
-    feat = D.feature_psi(recs, cuts, R.FEATURE_NAMES, period)
-    data = D.data_drift(feat, period)
-    pred = D.prediction_drift(preds, period)
-    return data.join(pred, ["model_name", period], "left")
+    data = D.data_drift(D.feature_psi(counts, shares, cuts, period), period)
+    return data.join(D.prediction_drift(preds, period), ["model_name", period], "left")
 
 
-def drift_scores_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drift_scores_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data and prediction drift of each later day against the model's first week.
 
-    The baseline cuts are stored for reuse beside the scores.
+    The log is parsed once. The baseline's cuts and shares are kept as the tables
+    ``drift_cuts`` and ``drift_shares``.
     """
-    out = out_dir or new_run_dir(spark, data_dir, "drift_scores_daily")
-    recs, preds = drift_inputs(spark, data_dir, out)
-    write_table(D.baseline_cuts(recs, R.FEATURE_NAMES), f"{out}/baseline_cuts")
-    cuts = spark.read.parquet(f"{out}/baseline_cuts")
-    scores = drift_scores(recs, preds, cuts, "day")
-    write_table(scores.select("model_name", "day", "data_drift_score", "worst_feature", "prediction_drift_score"), f"{out}/scores")
-    return spark.read.parquet(f"{out}/scores")
+    parsed = stored(parsed_requests(spark, data_dir))
+    first = D.first_days(R.explode_records(parsed))
+    recs = stored(D.with_baseline_flag(R.explode_records(parsed), first))
+    cuts = replace_named(spark, data_dir, "drift_cuts", D.baseline_cuts(recs, R.FEATURE_NAMES))
+    counts = stored(D.bin_counts(recs, cuts, R.FEATURE_NAMES, "day"))
+    shares = replace_named(spark, data_dir, "drift_shares", D.baseline_shares(counts))
+    preds = stored(D.with_baseline_flag(R.served_predictions(parsed), first))
+    scores = drift_scores(counts, shares, cuts, preds, "day")
+    return stored(scores.select("model_name", "day", "data_drift_score", "worst_feature", "prediction_drift_score"))
 
 
-def send_new_alerts(spark: SparkSession, alerts: DataFrame, log_path: str, keys: list[str]) -> DataFrame:
-    """Alerts not sent before; they are appended to the alert log and printed once."""
-    sent = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
-    fresh = alerts if sent is None else alerts.join(sent.select(*keys, "alert"), [*keys, "alert"], "left_anti")
-    write_table(fresh, log_path, mode="append")
-    return fresh
+def send_new_alerts(spark: SparkSession, alerts: DataFrame, outbox: str, keys: list[str]) -> None:
+    """Deliver alerts by appending them to the table at ``outbox``; those already in it are not sent again."""
+    if path_exists(spark, outbox):
+        alerts = alerts.join(spark.read.parquet(outbox).select(*keys, "alert"), [*keys, "alert"], "left_anti")
+    write_table(alerts, outbox, mode="append")
 
 
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data drift alerts above 0.1 and prediction drift alerts above 0.2, one row each.
-
-    Each alert is delivered once: the alert log remembers what was already sent.
-    """
-    out = new_run_dir(spark, data_dir, "drift_alerts")
-    scores = drift_scores_daily(spark, data_dir, out_dir=out)
-    alerts = D.alert_rows(scores, ["model_name", "day"])
-    write_table(alerts, f"{out}/alerts")
-    stored = spark.read.parquet(f"{out}/alerts")
-    for row in send_new_alerts(spark, stored, stable_dir(spark, data_dir, "alerts", "daily_drift"), ["model_name", "day"]).collect():
-        print(f"{row['alert']} model={row['model_name']} day={row['day']} score={row['score']:.4f}")
-    return stored
+    """Data drift alerts above 0.1 and prediction drift alerts above 0.2, one row each; each is sent once."""
+    alerts = stored(D.alert_rows(drift_scores_daily(spark, data_dir), ["model_name", "day"]))
+    send_new_alerts(spark, alerts, stable_dir(spark, data_dir, "alerts", "daily_drift"), ["model_name", "day"])
+    return alerts

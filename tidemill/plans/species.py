@@ -12,8 +12,7 @@ from tidemill.functions.scalars import split_label
 from tidemill.functions.text import normalise_label
 from tidemill.operators import models as M
 from tidemill.operators.clean import no_nulls
-from tidemill.plans.tracking import record_run
-from tidemill.sources.storage import new_run_dir, path_exists, stable_dir
+from tidemill.plans.tracking import newest_model, open_model, record_run, save_run_model
 from tidemill.sources.tables import read_table
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -36,17 +35,6 @@ def fit_species(rows: DataFrame, n_rows: int) -> PipelineModel:
     return PipelineModel(stages=[asm, lr, names])
 
 
-def species_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the species model trained on the train rows; trained on first use."""
-    path = stable_dir(spark, data_dir, "models", "species-multinomial")
-    if not path_exists(spark, f"{path}/info"):
-        rows = specimen_rows(spark, data_dir)
-        train = rows.where(F.col("split") == "train")
-        model = fit_species(train, train.count())
-        M.save_model(spark, model, path, M.schema_of(rows, MEASUREMENTS), {"classes": M.label_names(model)})
-    return path
-
-
 def _table(scored: DataFrame) -> DataFrame:
     return scored.select("specimen_id", *MEASUREMENTS, "actual_class", "predicted_class")
 
@@ -60,22 +48,26 @@ def species_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     fitted = fit_species(train, train.count())
-    out = new_run_dir(spark, data_dir, "species_multiclass")
-    M.save_model(spark, fitted, f"{out}/model", M.schema_of(rows, MEASUREMENTS), {"classes": M.label_names(fitted)})
-    loaded, schema, _ = M.load_model(spark, f"{out}/model")
+    run_id = record_run(spark, data_dir, "species", {"family": "multinomial", "C": 1.0, "max_iter": 1000}, {})
+    uri = save_run_model(
+        spark, data_dir, "species", run_id, fitted, M.schema_of(rows, MEASUREMENTS), {"classes": M.label_names(fitted)}
+    )
+    loaded, schema, _ = open_model(spark, data_dir, uri)
     after = _table(M.score(loaded, schema, test))
     before = fitted.transform(test).select("specimen_id", F.col("predicted_class").alias("_before"))
     differs = after.join(before, "specimen_id").where(F.col("_before") != F.col("predicted_class")).limit(1).count()
     if differs:
         raise RuntimeError("the reloaded species model predicts differently from the fitted one")
     acc = after.agg(F.avg((F.col("actual_class") == F.col("predicted_class")).cast("double"))).first()[0]
-    record_run(spark, data_dir, "species", {"family": "multinomial", "C": 1.0, "max_iter": 1000}, {"accuracy": acc or 0.0})
+    record_run(spark, data_dir, "species", {}, {"accuracy": acc or 0.0}, run_id=run_id)
     return after
 
 
 def species_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete specimen with its actual class and the saved model's predicted class."""
-    model, schema, _ = M.load_model(spark, species_model_path(spark, data_dir))
+    """Every complete specimen with its actual class and the class that the model saved last predicts."""
+    if newest_model(spark, data_dir, "species") is None:
+        species_multiclass(spark, data_dir)
+    model, schema, _ = open_model(spark, data_dir, newest_model(spark, data_dir, "species"))
     return _table(M.score(model, schema, specimen_rows(spark, data_dir)))
 
 

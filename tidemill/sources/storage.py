@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Bumped when the layout or the meaning of stored state changes, so that state written by
 # an older build is never resumed by a newer one.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,6 +77,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def publish(spark: SparkSession, area: str, label: str) -> None:
+    """Make ``label`` the current version of what ``area`` holds.
+
+    An empty marker file, named by time, is added after the version was written in full,
+    so readers keep the earlier version when a run fails half-way.
+    """
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{area}/_current/{time.time_ns():020d}-{label}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def current(spark: SparkSession, area: str) -> str | None:
+    """The label published last in ``area``; None when there is none."""
+    if not path_exists(spark, f"{area}/_current"):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{area}/_current")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max(names).split("-", 1)[1] if names else None
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder below the shared root and read it back.
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.sources.storage import current, publish, stable_dir
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the Parquet table ``name`` stored in ``data_dir``."""
@@ -42,33 +47,83 @@ def write_table(
     writer.parquet(path)
 
 
+def replace_named(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace the lasting table ``name`` kept for ``data_dir`` with ``df``; return it as stored.
+
+    The rows go to a new folder, which becomes current once it is complete. Earlier
+    versions stay for jobs that still read them.
+    """
+    area, version = stable_dir(spark, data_dir, "tables", name), uuid.uuid4().hex
+    df.write.parquet(f"{area}/{version}")
+    publish(spark, area, version)
+    return spark.read.parquet(f"{area}/{version}")
+
+
+def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The current version of the lasting table ``name``, as the last job left it."""
+    area = stable_dir(spark, data_dir, "tables", name)
+    version = current(spark, area)
+    if version is None:
+        raise FileNotFoundError(f"no job has stored a table {name!r} for {data_dir}")
+    return spark.read.parquet(f"{area}/{version}")
+
+
+# Texts that a CSV file uses for a missing value.
+NULL_TEXTS = [
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#N/A", "#NA", "#N/A N/A",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf|infinity)\s*$"
+
+
+def infer_numbers(df: DataFrame) -> DataFrame:
+    """Turn text columns that hold only whole numbers into bigint, other numeric ones into double.
+
+    Nulls do not count; a column without any value stays text. One aggregate looks at all columns.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    seen = df.agg(*[
+        F.struct(
+            F.count(c).alias("n"),
+            F.count(F.when(c.rlike(NUMBER), 1)).alias("numbers"),
+            F.count(F.when(c.rlike(r"^\s*[+-]?\d+\s*$"), c.try_cast("long"))).alias("whole"),
+        ).alias(f"c{i}")
+        for i, c in enumerate(cols)
+    ]).first()
+    kinds = ["long" if s.n and s.whole == s.n else "double" if s.n and s.numbers == s.n else "string" for s in seen]
+    return df.select(*[c.cast(kind).alias(name) for c, kind, name in zip(cols, kinds, df.columns)])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV file. With no schema, types are inferred from the data."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    """Read headed CSV, quoted line breaks included. The usual texts for a missing value become null.
+
+    With no schema, number columns are recognised by their values.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n")
+    text = reader.option("inferSchema", False).csv(path)
+    text = text.select(*[F.when(~F.col(f"`{c}`").isin(NULL_TEXTS), F.col(f"`{c}`")).alias(c) for c in text.columns])
+    if schema is None:
+        return infer_numbers(text)
+    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV file; text keeps its leading and trailing spaces."""
-    check_not_reading(df, path)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
-def stage_csv(spark: SparkSession, source: str, dest: str, schema: StructType | None = None) -> DataFrame:
-    """Copy a CSV file from any Hadoop file system URI into working storage and read it back."""
-    write_csv(read_csv(spark, source, schema), dest)
-    return read_csv(spark, dest, schema)
+    """Write headed CSV files to the new folder ``path``; text keeps its outer spaces and line breaks.
+
+    A file ends after a million rows, since one with quoted line breaks is read by a single task.
+    """
+    df.write.options(
+        header=True, escape='"', quoteAll=True, lineSep="\n", maxRecordsPerFile=1_000_000,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    ).csv(path)
+
+
+def stage_csv(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace the CSV copy of ``name`` that other tools read, and return it as read back."""
+    area, version = stable_dir(spark, data_dir, "csv", name), uuid.uuid4().hex
+    write_csv(df, f"{area}/{version}")
+    publish(spark, area, version)
+    return read_csv(spark, f"{area}/{version}")
 
 
 def write_splits(df: DataFrame, path: str, split_col: str = "split") -> None:

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.functions.scalars import whole_hour
-from tidemill.operators import models as M
+from tidemill.operators import drift as D
+from tidemill.operators.scorecards import predict, staged_scorecards
+from tidemill.plans.serving import drift_scores, send_new_alerts
 from tidemill.sources import requests as R
-from tidemill.sources.storage import path_exists, stable_dir
+from tidemill.sources.storage import path_exists, stable_dir, stored
+from tidemill.sources.tables import read_table, write_table
 from tidemill.streaming.sinks import append_files, read_upserts, table_stream, upsert_batches
 
 REQUEST_SCHEMA = (
@@ -133,46 +136,39 @@ def window_accuracy(statuses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def production_versions(versions: DataFrame) -> DataFrame:
-    """The highest version per model name whose stage is exactly 'Production'."""
-    staged = versions.where(F.col("stage") == "Production")
-    top = staged.groupBy("name").agg(F.max(F.struct("version", "model_uri")).alias("v"))
-    return top.select(F.col("name").alias("model_name"), F.col("v.version").alias("version"), F.col("v.model_uri").alias("model_uri"))
+def production_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest Production version of each model name, with its saved scorecard."""
+    cards = staged_scorecards(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "saved_models"))
+    newest = F.max_by(F.struct("version", "weights", "intercept"), "version")
+    return cards.where(F.col("stage") == "Production").groupBy("model_name").agg(newest.alias("_m")).select("model_name", "_m.*")
 
 
-def score_request_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score parsed request records as they arrive with the model's Production version.
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score parsed request records as they arrive with the Production version of their model.
 
-    Records whose model has no Production version go to quarantine. Each served model
-    is loaded once per run (its URI resolves to a model saved in the model store; the
-    churn forest trained on this data serves URIs the store does not hold).
+    Each version scores with the model saved for it. Records without a Production version,
+    or whose version cannot score them, go to quarantine with the reason.
     """
-    from tidemill.plans.churn_models import churn_model_path, predict
-
     area = _area(spark, data_dir, "score_request_stream")
-    prod = production_versions(spark.read.parquet(f"{data_dir.rstrip('/')}/model_versions.parquet"))
-    path = model_path or churn_model_path(spark, data_dir)
-    model, schema, _ = M.load_model(spark, path)
     records = R.explode_records(R.parse_requests(request_stream(spark, data_dir)))
-    typed = records.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema.fields})
-    with_version = typed.join(prod.select("model_name", "version"), "model_name", "left")
-    scored = predict(model, schema, with_version.where(F.col("version").isNotNull())).select(
-        "request_id", "row_pos", "model_name", "version", F.col("churn_prediction").alias("prediction")
-    ).where(F.col("prediction").isNotNull())
-    quarantine = with_version.where(F.col("version").isNull()).select(
-        "request_id", "row_pos", "model_name", F.lit("no Production version").alias("reason")
+    scored = records.join(production_scorecards(spark, data_dir), "model_name", "left").select(
+        "request_id", "row_pos", "model_name", "version", predict(R.FEATURE_NAMES).alias("prediction"),
+        F.when(F.col("version").isNull(), "no Production version").when(F.col("weights").isNull(), "no saved model")
+        .otherwise("an input of the model is missing").alias("reason"),
     )
-    append_files(scored, f"{area}/scored", f"{area}/_checkpoints/scored")
-    append_files(quarantine, f"{area}/quarantine", f"{area}/_checkpoints/quarantine")
-    return spark.read.parquet(f"{area}/scored")
+    append_files(scored, f"{area}/records", f"{area}/_checkpoints/records")
+    done = spark.read.parquet(f"{area}/records")
+    return done.where(F.col("prediction").isNotNull()).drop("reason")
+
+
+def score_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the scoring stream could not score, and why."""
+    done = spark.read.parquet(f"{_area(spark, data_dir, 'score_request_stream')}/records")
+    return done.where(F.col("prediction").isNull()).drop("prediction")
 
 
 # ---------------------------------------------------------------- monitoring
 
-MONITOR_SCHEMA = (
-    "model_name string, window_start timestamp_ntz, accuracy double, data_drift_score double, "
-    "prediction_drift_score double, alerts array<string>"
-)
 
 
 def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,46 +176,40 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs the request and outcome streams forward from their checkpoints, then scores
     each hour window of sending time that holds a record: accuracy as in the hourly
-    accuracy stream, data and prediction drift against the stored baseline bins, and
-    the alerts those scores raise. Alerts already sent are not sent again.
+    accuracy stream, data and prediction drift against the model's baseline, and the
+    alerts those scores raise. A baseline's cuts and shares are stored once its week is
+    over and stay as they are. Each alert is sent once.
     """
-    from tidemill.operators import drift as D
-    from tidemill.sources.tables import write_table
-
     area = _area(spark, data_dir, "monitoring")
     accuracy = hourly_accuracy_stream(spark, data_dir)
-    records = D.with_baseline_flag(parse_score_requests(spark, data_dir))
-    records = records.withColumn("window_start", whole_hour("sent_at"))
+    parsed = parse_score_requests(spark, data_dir)
+    first = D.first_days(parsed)
+    records = stored(D.with_baseline_flag(parsed, first).withColumn("window_start", whole_hour("sent_at")))
     statuses = read_upserts(
         spark, f"{_area(spark, data_dir, 'hourly_accuracy')}/records", ["request_id", "row_pos"], StructType.fromDDL(_STATUS)
     )
-    preds = statuses.where(F.col("prediction").isNotNull()).join(
-        records.select("request_id", "row_pos", "sent_at"), ["request_id", "row_pos"]
-    )
-    preds = D.with_baseline_flag(preds.drop("window_start")).withColumn(
-        "window_start", whole_hour("sent_at")
-    )
-    cuts_path = f"{area}/baseline_cuts"
-    if not path_exists(spark, cuts_path):
-        write_table(D.baseline_cuts(records, R.FEATURE_NAMES), cuts_path, mode="errorifexists")
-    cuts = spark.read.parquet(cuts_path)
-    feat = D.feature_psi(records, cuts, R.FEATURE_NAMES, "window_start")
-    data = D.data_drift(feat, "window_start")
-    pred = D.prediction_drift(preds, "window_start")
-    report = (
-        data.join(pred, ["model_name", "window_start"], "left")
+    preds = D.with_baseline_flag(statuses.where(F.col("prediction").isNotNull()), first, ts="window_start")
+
+    ready = records.where(~F.col("in_baseline")).select("model_name").distinct()
+    if path_exists(spark, f"{area}/shares"):
+        ready = ready.join(spark.read.parquet(f"{area}/shares"), "model_name", "left_anti")
+    week = records.where("in_baseline").join(ready, "model_name", "left_semi")
+    new_cuts = stored(D.baseline_cuts(week, R.FEATURE_NAMES))
+    new_shares = D.baseline_shares(D.bin_counts(week, new_cuts, R.FEATURE_NAMES, "window_start"))
+    write_table(new_cuts, f"{area}/cuts", mode="append")
+    write_table(new_shares, f"{area}/shares", mode="append")
+    cuts = spark.read.parquet(f"{area}/cuts").dropDuplicates(["model_name", "column_name"])
+    shares = spark.read.parquet(f"{area}/shares")
+
+    counts = stored(D.bin_counts(records.where(~F.col("in_baseline")), cuts, R.FEATURE_NAMES, "window_start"))
+    report = stored(
+        drift_scores(counts, shares, cuts, preds, "window_start")
         .join(accuracy.select("model_name", "window_start", "accuracy"), ["model_name", "window_start"], "left")
         .select(
             "model_name", "window_start", "accuracy", "data_drift_score", "prediction_drift_score",
             D.alerts_array(F.col("data_drift_score"), F.col("prediction_drift_score")).alias("alerts"),
         )
     )
-    run = f"{area}/reports/{spark.sparkContext.applicationId}-{__import__('uuid').uuid4().hex[:8]}"
-    write_table(report, run)
-    stored = spark.read.parquet(run)
-    alerts = stored.select("model_name", "window_start", F.explode("alerts").alias("alert"))
-    log = f"{area}/alerts_sent"
-    sent = spark.read.parquet(log) if path_exists(spark, log) else None
-    fresh = alerts if sent is None else alerts.join(sent, ["model_name", "window_start", "alert"], "left_anti")
-    write_table(fresh, log, mode="append")
-    return stored
+    alerts = report.select("model_name", "window_start", F.explode("alerts").alias("alert"))
+    send_new_alerts(spark, alerts, f"{area}/alerts", ["model_name", "window_start"])
+    return report
