@@ -125,6 +125,16 @@ def test_mix_reaches_targets(docs):
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
 
 
+def test_mix_fills_up_beside_a_very_long_text(spark):
+    # Made-up texts: 300 short ones and a very long one in source a, of which half is wanted.
+    sizes = [int(n) for n in random.integers(5, 25, 300)] + [3000]
+    rows = [(i, "w " * n, "a") for i, n in enumerate(sizes)] + [(1000 + i, "w " * 10, "b") for i in range(sum(sizes) // 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").persist()
+    for seed in range(2):
+        got = [r for r in mixing.mix_sources(table, weights=(1, 2), seed=seed).collect() if r.doc_id < 1000]
+        assert 0 <= got[0].target - sum(r.taken for r in got) < 5
+
+
 def test_targets_equal_clamping_step_by_step(spark):
     sizes, weights = [5, 1000, 40, 0, 7, 300], [3, 1, 2, 5, 1, 2]
     rows = [(f"s{i}", s, w) for i, (s, w) in enumerate(zip(sizes, weights, strict=True))]
