@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.bpe import encode_texts, read_ranks
 from tidemill.llm.jobs import MIN_QUALITY, default_ranks
-from tidemill.llm.mixing import mix_sources
+from tidemill.llm.mixing import repeat_rows
 from tidemill.llm.near_duplicates import drop_near_duplicates
 from tidemill.llm.quality import score_quality, train_quality
 from tidemill.sources.storage import stored
@@ -27,8 +27,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and select documents so that each source gives the words its weight calls for."""
-    copies = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return repeat_rows(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

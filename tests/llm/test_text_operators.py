@@ -135,6 +135,17 @@ def test_mix_fills_up_beside_a_very_long_text(spark):
         assert 0 <= got[0].target - sum(r.taken for r in got) < 5
 
 
+def test_mix_keeps_rows_with_null_and_repeated_ids(spark):
+    # Made-up rows: without ids, with one id for different texts, and equal ones.
+    rows = [(None, f"none {i}", "a") for i in range(20)] + [(7, f"seven {i}", "a") for i in range(20)] + [(8, "same row", "a")] * 20
+    rows += [(100 + i, "x y", "b") for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").persist()
+    assert Counter(map(tuple, mixing.repeat_rows(table, weights=(1,)).collect())) == Counter(rows)
+    mixed = Counter(map(tuple, mixing.repeat_rows(table, weights=(1, 3)).collect()))
+    assert sum(n for row, n in mixed.items() if row[2] == "a") == 30 and sum(mixed.values()) == 120
+    assert set(mixed) <= set(rows) and all(n <= 1 for row, n in mixed.items() if row[2] == "a" and row[0] != 8)
+
+
 def test_targets_equal_clamping_step_by_step(spark):
     sizes, weights = [5, 1000, 40, 0, 7, 300], [3, 1, 2, 5, 1, 2]
     rows = [(f"s{i}", s, w) for i, (s, w) in enumerate(zip(sizes, weights, strict=True))]

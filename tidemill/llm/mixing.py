@@ -80,6 +80,20 @@ def mix_sources(
     )
 
 
+def repeat_rows(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, seed: int = 11,
+) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it, all columns kept.
+
+    Each row is counted on its own, also if its id is null or repeated. ``docs`` is read twice;
+    if its partitions differ between the two, only the number of equal rows can be off.
+    """
+    rows = _places(docs, F.struct(*(docs[f"`{c}`"] for c in docs.columns)), id_col, text_col, source_col, seed)
+    copies = _count_copies(rows, _select_texts(stored(rows.drop("row")), weights, max_epochs)).filter("copies > 0")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def _places(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
     """``row`` with its source, size and ``place`` in the seeded order; equal rows follow each other."""
     draw = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
