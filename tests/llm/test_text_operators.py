@@ -207,6 +207,13 @@ def test_licenses(spark):
     assert got[4].n_words == 0 and got[0].n_words == 5
 
 
+def test_licenses_row_by_row(spark):
+    # Made-up rows: equal ones, and different texts of one length without an id.
+    rows = [(1, "general public"), (1, "general public"), (None, "mit license"), (None, "some words"), (2, "mit license"), (2, "mit license")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, *(s.label for s in r.spans)) for r in got) == {(1,): 2, (None, "mit"): 1, (None,): 1, (2, "mit"): 2}
+
+
 def test_fingerprints(docs):
     got = by_id(fingerprints.fingerprint_edits(docs))
     order = sorted(range(len(TEXTS)), reverse=True)

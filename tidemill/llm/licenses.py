@@ -62,8 +62,8 @@ def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for size in (PHRASE_GRAM, NOTICE_GRAM):
                 rolled, first = grams(words, size)
                 lists.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(rolled.view(np.int64))))
-            ids = batch.column(0).slice(row, len(texts))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(words.counts()), *lists], ["id", "n_words", "pairs", "runs"])
+            ids, hashes = (batch.column(i).slice(row, len(texts)) for i in (0, 2))
+            yield pa.RecordBatch.from_arrays([ids, hashes, pa.array(words.counts()), *lists], ["id", "text_hash", "n_words", "pairs", "runs"])
 
 
 def _template_places(templates: tuple[Template, ...], phrase: bool) -> list[tuple[int, int, int]]:
@@ -79,23 +79,25 @@ def _template_places(templates: tuple[Template, ...], phrase: bool) -> list[tupl
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find license templates in every whole text.
 
-    Returns one row per document: the id, ``n_words`` and ``spans``, an array of ``template``
+    Returns one row per input row: the id, ``n_words`` and ``spans``, an array of ``template``
     (place in ``templates``), ``label``, ``first_word`` (from 0), ``last_word`` and ``share`` (of
     the template's runs of words found in place, up to 1), empty if nothing is found. Words
     are runs of digits, letters and non-ASCII characters, A-Z in lower case. A null text is
-    empty. Rows with equal id and number of words come back as one row with the places of
-    both. Other columns are ignored, whatever their names. A template must have at least two
-    words if it is a phrase and four if not.
+    empty. Ids may be null or repeated. Other columns are ignored, whatever their names. A
+    template must have at least two words if it is a phrase and four if not.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("text_hash"))
     id_type = texts.schema["id"].dataType.simpleString()
-    rolled = texts.mapInArrow(_roll, f"id {id_type}, n_words long, pairs array<long>, runs array<long>")
+    rolled = texts.mapInArrow(_roll, f"id {id_type}, text_hash long, n_words long, pairs array<long>, runs array<long>")
+
+    # Rows alike in all of these have the same text, so they are scanned as one and told apart at the end.
+    text = ["id", "text_hash", "n_words"]
 
     def votes(column: str, phrase: bool) -> DataFrame:
         # The templates are a short fixed list, so their table is sent to every task.
         places = F.broadcast(spark.createDataFrame(_template_places(templates, phrase), "run long, template int, place int"))
-        return rolled.select("id", "n_words", F.posexplode(column).alias("at", "run")).join(places, "run").select("id", "n_words", "template", (F.col("at") - F.col("place")).alias("diagonal"))
+        return rolled.select(*text, F.posexplode(column).alias("at", "run")).join(places, "run").select(*text, "template", "at", (F.col("at") - F.col("place")).alias("diagonal"))
 
     sizes = F.array(*(F.lit(len(t.text.split()) - (PHRASE_GRAM if t.phrase else NOTICE_GRAM) + 1) for t in templates))
     words = F.array(*(F.lit(len(t.text.split())) for t in templates))
@@ -104,17 +106,18 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOT
     def of(values: Column) -> Column:
         return F.element_at(values, F.col("template") + 1)
 
-    diagonals = votes("pairs", True).union(votes("runs", False)).groupBy("id", "n_words", "template", "diagonal").count()
-    along = Window.partitionBy("id", "n_words", "template").orderBy("diagonal")
+    diagonals = votes("pairs", True).union(votes("runs", False)).groupBy(*text, "template", "diagonal").agg(F.size(F.collect_set("at")).alias("count"))
+    along = Window.partitionBy(*text, "template").orderBy("diagonal")
     apart = of(phrases) | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK)
     spans = (
         diagonals.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("begins").over(along))
-        .groupBy("id", "n_words", "template", "span")
+        .groupBy(*text, "template", "span")
         .agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), F.sum("count").alias("votes"))
         .withColumn("share", F.least(F.col("votes") / of(sizes), F.lit(1.0)))
         .filter(F.col("share") >= F.when(of(phrases), 1.0).otherwise(MIN_SHARE))
-        .select("id", "n_words", F.struct("template", of(labels).alias("label"), F.greatest("first", F.lit(0)).cast("long").alias("first_word"), (F.least(F.col("last") + of(words), "n_words") - 1).cast("long").alias("last_word"), "share").alias("span"))
+        .select(*text, F.lit(0).alias("rows"), F.struct("template", of(labels).alias("label"), F.greatest("first", F.lit(0)).cast("long").alias("first_word"), (F.least(F.col("last") + of(words), "n_words") - 1).cast("long").alias("last_word"), "share").alias("span"))
     )
-    every = rolled.select("id", "n_words", F.lit(None).cast(spans.schema["span"].dataType).alias("span"))
-    return every.union(spans).groupBy("id", "n_words").agg(F.sort_array(F.collect_list("span")).alias("spans")).select(F.col("id").alias(id_col), "n_words", "spans")
+    every = rolled.select(*text, F.lit(1).alias("rows"), F.lit(None).cast(spans.schema["span"].dataType).alias("span"))
+    found = every.union(spans).groupBy(*text).agg(F.sum("rows").alias("rows"), F.sort_array(F.collect_list("span")).alias("spans"))
+    return found.select(F.col("id").alias(id_col), "n_words", "spans", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("col")
