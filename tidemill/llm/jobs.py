@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tidemill.llm.bpe import decode_tokens, encode_texts, read_ranks, tokens_sha
 from tidemill.llm.fingerprints import fingerprint_edits
 from tidemill.llm.language_model import score_texts
 from tidemill.llm.licenses import NAMES, scan_licenses
+from tidemill.llm.manifest import build_manifest, fold_proof, leaf_digest
 from tidemill.llm.mixing import mix_sources
 from tidemill.llm.near_duplicates import near_duplicates
 from tidemill.llm.neighbours import nearest_neighbours
@@ -110,3 +112,18 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _part_of("doc_id", 7) == 2
     scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on copies of which a third were tampered with.
+
+    Tampering lower-cases the text, so a document without capitals still passes.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf_digest(*(F.translate("text", ascii_uppercase, ascii_lowercase) if c == "text" else F.col(c) for c in columns)))
+    docs = read_table(spark, data_dir, "documents").withColumn("tampered", tampered)
+    found = build_manifest(docs, columns, carry=["tampered"]).select("doc_id", "tampered", "manifest.*")
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = fold_proof(F.coalesce("tampered", "leaf"), F.col("path"))
+    proved = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
