@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.bpe import decode_tokens, encode_texts, read_ranks, tokens_sha256
+from tidemill.llm.clusters import cluster_vectors
 from tidemill.llm.fingerprints import fingerprint_edits
 from tidemill.llm.language_model import score_texts
 from tidemill.llm.licenses import NAMES, scan_licenses
@@ -127,3 +128,10 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = fold_proof(F.coalesce("tampered", "leaf"), F.col("path"))
     proved = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding around sixteen centroids, with a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
