@@ -19,6 +19,7 @@ from tidemill.llm.near_duplicates import near_duplicates
 from tidemill.llm.neighbours import nearest_neighbours
 from tidemill.llm.quality import score_quality, train_quality
 from tidemill.llm.url_filter import SiteRule, filter_urls
+from tidemill.llm.vector_links import link_vectors
 from tidemill.sources.tables import read_table
 
 #: Texts that score less are judged to be of low quality.
@@ -135,3 +136,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of each embedding, and how many others it is linked with."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"))
