@@ -94,13 +94,19 @@ def data_drift(feature_scores: DataFrame, period: str, model: str = "model_name"
     return worst.select(model, period, F.col("w.psi").alias("data_drift_score"), F.col("w.column_name").alias("worst_feature"))
 
 
-def prediction_drift(predictions: DataFrame, period: str, model: str = "model_name", levels: Sequence[int] = (0, 1)) -> DataFrame:
-    """PSI of the prediction levels per model and period against the baseline."""
+def prediction_drift(
+    predictions: DataFrame, period: str, model: str = "model_name", levels: Sequence[int] = (0, 1), count: Column | None = None
+) -> DataFrame:
+    """PSI of the prediction levels per model and period against the baseline.
+
+    Each row is one prediction; for rows that stand for several, ``count`` adds them up.
+    """
+    count = F.count(F.lit(1)) if count is None else count
     preds = predictions.where(F.col("prediction").isin(*levels))
-    base = preds.where("in_baseline").groupBy(model, "prediction").agg(F.count(F.lit(1)).alias("_n"))
+    base = preds.where("in_baseline").groupBy(model, "prediction").agg(count.alias("_n"))
     base_tot = base.groupBy(model).agg(F.sum("_n").alias("_t"))
     p = base.join(base_tot, model).select(model, "prediction", (F.col("_n") / F.col("_t")).alias("p"))
-    cur = preds.where(~F.col("in_baseline")).groupBy(model, period, "prediction").agg(F.count(F.lit(1)).alias("_n"))
+    cur = preds.where(~F.col("in_baseline")).groupBy(model, period, "prediction").agg(count.alias("_n"))
     cur_tot = cur.groupBy(model, period).agg(F.sum("_n").alias("_t"))
     q = cur.join(cur_tot, [model, period]).select(model, period, "prediction", (F.col("_n") / F.col("_t")).alias("q"))
     grid = cur_tot.select(model, period, F.explode(F.array(*[F.lit(v) for v in levels])).alias("prediction"))

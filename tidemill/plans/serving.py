@@ -7,7 +7,7 @@ per model and period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import drift as D
@@ -101,10 +101,10 @@ def request_features_from_training(spark: SparkSession, data_dir: str) -> DataFr
     return churn.features(request_records(spark, data_dir), state, key=RECORD_KEY, label=None)
 
 
-def drift_scores(counts: DataFrame, shares: DataFrame, cuts: DataFrame, preds: DataFrame, period: str) -> DataFrame:
+def drift_scores(counts: DataFrame, shares: DataFrame, cuts: DataFrame, preds: DataFrame, period: str, count: Column | None = None) -> DataFrame:
     """Data and prediction drift per model and period outside the baseline."""
     data = D.data_drift(D.feature_psi(counts, shares, cuts, period), period)
-    return data.join(D.prediction_drift(preds, period), ["model_name", period], "left")
+    return data.join(D.prediction_drift(preds, period, count=count), ["model_name", period], "left")
 
 
 def drift_scores_daily(spark: SparkSession, data_dir: str) -> DataFrame:

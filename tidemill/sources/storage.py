@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Bumped when the layout or the meaning of stored state changes, so that state written by
 # an older build is never resumed by a newer one.
-LAYOUT_VERSION = "5"
+LAYOUT_VERSION = "6"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,6 +77,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder``; none if it does not exist."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [name for status in fs.listStatus(path) if not (name := status.getPath().getName()).startswith(".")]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file whose name says all."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
 def publish(spark: SparkSession, area: str, label: str) -> None:
     """Make ``label`` the current version of what ``area`` holds.
 
