@@ -11,7 +11,7 @@ from tidemill.operators import metrics as E
 from tidemill.operators.history import source_runs
 from tidemill.plans import bank, bank_models, churn, churn_models, demand, forecast, registry, serving, synthetic
 from tidemill.sources import requests as R
-from tidemill.sources.tables import named_table, read_csv, replace_named
+from tidemill.sources.tables import named_table, read_csv, read_table, replace_named
 from tidemill.streaming import requests as S
 
 
@@ -236,3 +236,21 @@ def test_synthetic_tables_repeat_and_follow_their_rules(spark, sf):
     days = synthetic.generate_demand(spark, sf)
     assert days.count() == days.select("store_id", "product", "date").distinct().count()
     assert days.where("month(date) IN (4, 10) AND promo != 1").count() == 0
+
+
+def test_releases_at_the_same_time_lose_no_version(spark, sf01):
+    before = read_table(spark, sf01, "model_versions")
+    name = registry.DEFAULT_MODEL
+    top = before.where(F.col("name") == name).agg(F.max("version")).first()[0]
+    got = registry.concurrent_releases(spark, sf01).collect()
+    ends = {r.run_id: r.end_time for r in read_table(spark, sf01, "runs").collect()}
+    assert sorted(r.version for r in got) == list(range(top + 1, top + 1 + len(got))) and len(got) > 1
+    by_experiment = {}
+    for r in sorted(got, key=lambda r: r.version):
+        by_experiment.setdefault(r.experiment_id, []).append(r)
+    assert len(by_experiment) > 1
+    for rows in by_experiment.values():
+        assert [r.stage for r in rows] == ["None"] * (len(rows) - 1) + ["Production"]
+        assert rows == sorted(rows, key=lambda r: (ends[r.run_id] is not None, ends[r.run_id], r.run_id))
+    after = named_table(spark, sf01, "model_versions")
+    assert after.count() == before.count() + len(got) and before.select("name", "version", "stage").exceptAll(after.select("name", "version", "stage")).isEmpty()

@@ -110,25 +110,37 @@ def latest_version(versions: DataFrame) -> DataFrame:
     return top.select("name", "v.version", "v.run_id", "v.stage", "v.model_uri")
 
 
-def register_versions(runs: DataFrame, versions: DataFrame, name: str, threshold: float = 0.75) -> DataFrame:
-    """New versions for finished runs with F1 at or above ``threshold`` not yet registered.
+def version_candidates(runs: DataFrame, versions: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """Finished runs with F1 at or above ``threshold`` that are registered under no name yet."""
+    good = runs.where((F.col("status") == "FINISHED") & (first_metric(F1_KEYS) >= F.lit(threshold)))
+    return good.select("run_id", "experiment_id", "end_time").join(versions.select("run_id").distinct(), "run_id", "left_anti")
 
-    Numbered after the name's highest version, in order of end_time then run_id.
-    """
-    f1 = first_metric(F1_KEYS)
-    cands = runs.where((F.col("status") == "FINISHED") & (f1 >= F.lit(threshold))).select("run_id", "end_time")
-    cands = cands.join(versions.select("run_id").distinct(), "run_id", "left_anti")
-    top = versions.where(F.col("name") == F.lit(name)).agg(F.max("version").alias("m")).first()["m"] or 0
-    numbered = global_row_number(cands, [F.col("end_time").asc_nulls_last(), F.col("run_id").asc()], out="_n")
+
+def highest_version(versions: DataFrame, name: str) -> int:
+    """The highest version registered under ``name``; 0 when there is none."""
+    return int(versions.where(F.col("name") == F.lit(name)).agg(F.max("version").alias("m")).first()["m"] or 0)
+
+
+def new_versions(numbered: DataFrame, name: str, top: int) -> DataFrame:
+    """Versions of ``name`` after ``top`` for runs numbered from 1 in the column ``_n``."""
     return numbered.select(
         F.lit(name).alias("name"),
-        (F.lit(int(top)) + F.col("_n")).cast("int").alias("version"),
+        (F.lit(top) + F.col("_n")).cast("int").alias("version"),
         "run_id",
         F.lit("None").alias("stage"),
         run_uri("run_id").alias("model_uri"),
     )
 
 
+def register_versions(runs: DataFrame, versions: DataFrame, name: str, threshold: float = 0.75) -> DataFrame:
+    """New versions for the candidates among ``runs``, numbered after the name's highest version
+    in order of end_time then run_id.
+    """
+    order = [F.col("end_time").asc_nulls_last(), F.col("run_id").asc()]
+    numbered = global_row_number(version_candidates(runs, versions, threshold), order, out="_n")
+    return new_versions(numbered, name, highest_version(versions, name))
+
+
 def with_versions(versions: DataFrame, added: DataFrame) -> DataFrame:
     """The registry with ``added`` versions, created now and without tags."""
     return versions.unionByName(added.select(

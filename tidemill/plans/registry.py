@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.operators import history as H
+from tidemill.operators.rank import global_row_number
 from tidemill.sources.storage import path_exists, stable_dir, stored
-from tidemill.sources.tables import read_table, replace_named, write_table
+from tidemill.sources.tables import change_named, named_table, read_table, replace_named, write_table
 
 DEFAULT_MODEL = "subscriber-churn-w00"
 
@@ -79,6 +83,42 @@ def promote_model(spark: SparkSession, data_dir: str, versions: DataFrame | None
     return decisions
 
 
+def release_runs(spark: SparkSession, data_dir: str, name: str, numbered: DataFrame) -> None:
+    """Register runs, numbered from 1 in ``_n``, under ``name`` and promote the last of them.
+
+    Other jobs may change the registry at the same time; numbers follow on from what they left.
+    """
+
+    def change(versions: DataFrame) -> DataFrame:
+        added = H.new_versions(numbered, name, H.highest_version(versions, name))
+        last = F.col("version") == added.agg(F.max("version")).first()[0]
+        return H.with_versions(versions, added.withColumn("stage", F.when(last, H.PRODUCTION).otherwise("None"))).coalesce(1)
+
+    change_named(spark, data_dir, "model_versions", change)
+
+
+def concurrent_releases(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
+    """Release the qualifying runs of every experiment under one name, all experiments at the same time.
+
+    The lasting table ``model_versions`` starts from the stored registry, so a rerun gives as many
+    versions again. Returns the run, experiment, version and stage of each released run.
+    """
+    versions = read_table(spark, data_dir, "model_versions")
+    runs = H.version_candidates(read_table(spark, data_dir, "runs"), versions)
+    order = [F.col("experiment_id"), F.col("end_time").asc_nulls_first(), F.col("run_id")]
+    ranked = stored(global_row_number(runs, order, out="_all"))
+    before = ranked.groupBy("experiment_id").agg((F.min("_all") - 1).alias("_before"))
+    numbered = stored(ranked.join(before, "experiment_id").withColumn("_n", F.col("_all") - F.col("_before")))
+    replace_named(spark, data_dir, "model_versions", versions)
+
+    # One job for each experiment; there are few experiments, however many runs they have.
+    experiments = [r.experiment_id for r in before.select("experiment_id").collect()]
+    with ThreadPoolExecutor(max(len(experiments), 1)) as jobs:
+        list(jobs.map(lambda e: release_runs(spark, data_dir, name, numbered.where(F.col("experiment_id") == e)), experiments))
+    released = named_table(spark, data_dir, "model_versions").where(F.col("name") == name)
+    return numbered.select("run_id", "experiment_id").join(released, "run_id").select("run_id", "experiment_id", "name", "version", "stage")
+
+
 def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run, experiment and F1 behind every registered version, and whether its model was saved."""
     tables = [read_table(spark, data_dir, t) for t in ("model_versions", "runs", "experiments", "saved_models")]

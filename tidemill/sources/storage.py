@@ -9,6 +9,7 @@ trained models) are only ever added to.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import time
 import uuid
@@ -92,25 +93,62 @@ def create_marker(spark: SparkSession, path: str) -> None:
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
-def publish(spark: SparkSession, area: str, label: str) -> None:
-    """Make ``label`` the current version of what ``area`` holds.
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` holding ``text``, unless it exists; False if another writer was first.
 
-    An empty marker file, named by time, is added after the version was written in full,
-    so readers keep the earlier version when a run fails half-way.
+    The text is written beside it and then moved in one step, by a link on a local disk and by a rename
+    elsewhere. HDFS refuses a rename onto a file that exists; a store that does not is no safe place
+    for tables with several writers.
     """
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{area}/_current/{time.time_ns():020d}-{label}")
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    target, draft = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    out.write(text.encode("utf-8"))
+    out.close()
+    try:
+        if fs.getScheme() != "file":
+            return not fs.exists(target) and fs.rename(draft, target)
+        os.link(draft.toUri().getPath(), target.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        if fs.exists(draft):
+            fs.delete(draft, False)
+
+
+def newest_version(spark: SparkSession, area: str) -> tuple[int, str | None]:
+    """Number and label of what ``area`` holds now; 0 and None when nothing was published."""
+    number = max(map(int, list_names(spark, f"{area}/_current")), default=0)
+    if not number:
+        return 0, None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{area}/_current/{number:012d}")
+    source = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return number, jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def publish(spark: SparkSession, area: str, label: str, after: int | None = None) -> bool:
+    """Make ``label`` the current version of what ``area`` holds, once it was written in full.
+
+    With ``after``, only if that is still the newest version's number: False tells that another
+    writer was first, so the change has to be made again on top of theirs.
+    """
+    while True:
+        number = newest_version(spark, area)[0] if after is None else after
+        if create_once(spark, f"{area}/_current/{number + 1:012d}", label):
+            return True
+        if after is not None:
+            return False
 
 
 def current(spark: SparkSession, area: str) -> str | None:
     """The label published last in ``area``; None when there is none."""
-    if not path_exists(spark, f"{area}/_current"):
-        return None
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{area}/_current")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return max(names).split("-", 1)[1] if names else None
+    return newest_version(spark, area)[1]
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.sources.storage import current, publish, stable_dir
+from tidemill.sources.storage import current, newest_version, publish, stable_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +60,23 @@ def replace_named(spark: SparkSession, data_dir: str, name: str, df: DataFrame)
     return spark.read.parquet(f"{area}/{version}")
 
 
+def change_named(spark: SparkSession, data_dir: str, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the lasting table ``name`` by what ``change`` makes of it; return it as stored.
+
+    Several jobs may do so at once. A change counts only if no other came first; else it is made
+    again on the newer table, so none is lost.
+    """
+    area = stable_dir(spark, data_dir, "tables", name)
+    while True:
+        number, version = newest_version(spark, area)
+        if version is None:
+            raise FileNotFoundError(f"no job has stored a table {name!r} for {data_dir}")
+        changed = uuid.uuid4().hex
+        change(spark.read.parquet(f"{area}/{version}")).write.parquet(f"{area}/{changed}")
+        if publish(spark, area, changed, after=number):
+            return spark.read.parquet(f"{area}/{changed}")
+
+
 def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current version of the lasting table ``name``, as the last job left it."""
     area = stable_dir(spark, data_dir, "tables", name)
