@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import clean_name
@@ -45,6 +45,8 @@ FEATURE_COLUMNS = [
     "EstimatedSalary",
     "Exited",
 ]
+# What a record says about its customer: all columns but the key and the line it came on.
+RECORD_VALUES = landing.BANK_COLUMNS[2:]
 TRAINING_FEATURES = FEATURE_COLUMNS[1:-1]
 # Columns checked for nulls by default by the expectation suite.
 NOT_NULL_DEFAULT = ["Surname", "CreditScore", "Geography", "Gender", "Age", "EstimatedSalary"]
@@ -104,23 +106,31 @@ def training_rows(features: DataFrame, label: str = "Exited") -> DataFrame:
     return complete.select("CustomerId", *feats, F.col(label).alias("label"))
 
 
-def merge_latest(golden: DataFrame, landed: DataFrame) -> DataFrame:
-    """Newest record per CustomerId over the golden rows and the landed good rows.
+def stamped_records(golden: DataFrame, landed: DataFrame) -> DataFrame:
+    """Golden rows and landed good rows as one set of records, each with its stamp and line.
 
     Golden rows are stamped at midnight of their drop date and count as line 0; landed
-    rows carry their arrival time and line number. Ties go to the greater line, then
-    RowNumber, then each further column in table order, nulls lowest. A ``max`` over a
-    struct keeps the merge a partial-then-final aggregate, safe for hot customers.
+    rows carry their arrival time and line number. Rows without a CustomerId are left out.
     """
     cols = landing.BANK_COLUMNS
     g = golden.select(*cols, F.col("drop_date").cast("timestamp_ntz").alias("updated_at"), F.lit(0).alias("line_no"))
     n = landed.select(*cols, F.col("received_at").alias("updated_at"), "line_no")
-    both = g.unionByName(n).where(F.col("CustomerId").isNotNull())
-    rest = [c for c in cols if c not in ("CustomerId", "RowNumber")]
-    best = F.max(F.struct("updated_at", "line_no", "RowNumber", *rest)).alias("_b")
-    return both.groupBy("CustomerId").agg(best).select(
-        *[F.col(f"_b.{c}") if c != "CustomerId" else F.col("CustomerId") for c in cols], F.col("_b.updated_at")
-    )
+    return g.unionByName(n).where(F.col("CustomerId").isNotNull())
+
+
+def newest_record() -> Column:
+    """Aggregate: a customer's newest record as a struct.
+
+    Ties go to the greater line, then RowNumber, then each further column in table order,
+    nulls lowest. A ``max`` over a struct is a partial-then-final aggregate, safe for hot customers.
+    """
+    return F.max(F.struct("updated_at", "line_no", "RowNumber", *RECORD_VALUES))
+
+
+def merge_latest(golden: DataFrame, landed: DataFrame) -> DataFrame:
+    """Newest record per CustomerId over the golden rows and the landed good rows."""
+    merged = stamped_records(golden, landed).groupBy("CustomerId").agg(newest_record().alias("_b"))
+    return merged.select("CustomerId", "_b.RowNumber", *(f"_b.{c}" for c in RECORD_VALUES), "_b.updated_at")
 
 
 # ---------------------------------------------------------------- jobs
@@ -334,7 +344,7 @@ both_sets AS (
     IsActiveMember DESC NULLS LAST, EstimatedSalary DESC NULLS LAST, Exited DESC NULLS LAST) AS rn
   FROM both_sets WHERE CustomerId IS NOT NULL
 )
-SELECT {_ALL_BANK}, updated_at FROM ranked WHERE rn = 1
+SELECT CustomerId, * EXCLUDE (CustomerId, updated_at, line_no, rn), updated_at FROM ranked WHERE rn = 1
 """
 
 VALIDATE_GOLDEN_TABLE_SQL = """

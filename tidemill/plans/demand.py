@@ -68,8 +68,10 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily demand per series, ready for training; stored partitioned by store."""
     out = new_run_dir(spark, data_dir, "demand_feature_table")
-    write_table(demand_features(spark, data_dir), f"{out}/features", partition_by=["store_id"])
-    return spark.read.parquet(f"{out}/features").select(*FEATURE_COLUMNS)
+    features = demand_features(spark, data_dir)
+    write_table(features, f"{out}/features", partition_by=["store_id"])
+    # Read without a schema, the folder names would make store_id an int.
+    return spark.read.schema(features.schema).parquet(f"{out}/features").select(*FEATURE_COLUMNS)
 
 
 def demand_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -159,3 +161,15 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/tidemill-stored/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def briefly_stored(df: DataFrame) -> Iterator[DataFrame]:
+    """As ``stored``, for rows that only the block under it reads; their files are removed after it."""
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/tidemill-stored/{uuid.uuid4().hex}")
+    df.write.parquet(path.toString())
+    try:
+        yield spark.read.schema(df.schema).parquet(path.toString())
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
