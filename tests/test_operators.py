@@ -1,6 +1,8 @@
 """Operators on small frames built here, including nulls, ties and constant columns."""
 
+import hashlib
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -10,9 +12,9 @@ from tidemill.functions.text import clean_name
 from tidemill.operators import clean as C
 from tidemill.operators import stats as S
 from tidemill.operators.encode import apply_one_hot, category_codes, fit_min_max, apply_min_max, fit_one_hot
-from tidemill.operators.rank import global_row_number
+from tidemill.operators.rank import global_row_number, split_exactly
 from tidemill.operators.regression import ols
-from tidemill.operators.timeseries import missing_days, previous_value
+from tidemill.operators.timeseries import backfill, lag_feature, missing_days, previous_value
 
 
 def ab(spark, a, b):
@@ -175,3 +177,20 @@ def test_one_hot_takes_any_number_of_levels(spark):
 
     state = fit_one_hot(spark.range(2500).withColumnRenamed("id", "v"), ["v"])
     assert len(state.indicator_names()) == 2499
+
+
+def test_one_long_series_is_worked_on_in_ranges(spark):
+    values = [None if i % 7 in (2, 3, 4) or 40 < i < 80 or i > 195 else i * 1.5 for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(values)), "t int, v double").repartition(5)
+    lagged = {r.t: r.v_lag3 for r in lag_feature(df, "v", "t", n=3).collect()}
+    assert lagged == {i: values[i - 3] if i >= 3 else None for i in range(200)}
+    filled = {r.t: r.v for r in backfill(df, "v", "t").collect()}
+    assert filled == {i: next((v for v in values[i:] if v is not None), None) for i in range(200)}
+
+
+@pytest.mark.parametrize(("rows", "share"), [(0, "0.2"), (1, "0.2"), (15, "0.2"), (1003, "0.2"), (1000, "0.333"), (50, "1")])
+def test_exact_split_has_exactly_its_share(spark, rows, share):
+    split = split_exactly(spark.range(rows).withColumn("x", F.lit(1)), ["id"], share)
+    test = {r.id for r in split.where("split = 'test'").collect()}
+    hashes = sorted((hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], i) for i in range(rows))
+    assert test == {i for _, i in hashes[: math.ceil(Fraction(share) * rows)]} and split.count() == rows

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.clean import null_if_nan, require_columns
+from tidemill.sources.storage import stored
 
 
 def row_count(df: DataFrame) -> int:
@@ -108,7 +109,8 @@ def quantiles_of_long(long: DataFrame, keys: Sequence[str], probs: Sequence[floa
     """
     keys = list(keys)
     present = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    tally = present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    # Read several times below, so the table behind it is not.
+    tally = stored(present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")))
     cuts = F.percentile_approx("value", [i / ranges for i in range(1, ranges)], 10 * ranges)
     groups = tally.groupBy(*keys).agg(F.sum("c").alias("n"), cuts.alias("cuts"))
     targets = _rank_targets(groups.drop("cuts"), keys, probs)

@@ -1,6 +1,6 @@
 """Time-series operators over many series: de-duplicated days, lags, gaps, latest days.
 
-Every window is partitioned by the series key. A series holds at most one row per
+Windows are partitioned by the series key. A daily series holds at most one row per
 day, so a window partition is bounded by the length of the calendar it covers,
 whatever the total size of the table.
 """
@@ -12,17 +12,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.rank import global_row_number, store_ranges
+from tidemill.sources.storage import stored
+
 
 def lag_feature(df: DataFrame, col: str, order_by: str, by: Sequence[str] = (), n: int = 1, out: str | None = None) -> DataFrame:
-    """Value of ``col`` ``n`` rows earlier in the series (null before the first rows)."""
-    w = Window.partitionBy(*by).orderBy(order_by)
-    return df.withColumn(out or f"{col}_lag{n}", F.lag(col, n).over(w))
+    """Value of ``col`` ``n`` rows earlier in the series (null before the first rows).
+
+    Without ``by`` the table is one long series. Its rows are numbered by ranges and meet the row
+    ``n`` earlier in a join, so no task holds the whole series.
+    """
+    out = out or f"{col}_lag{n}"
+    if by:
+        return df.withColumn(out, F.lag(col, n).over(Window.partitionBy(*by).orderBy(order_by)))
+    numbered = stored(global_row_number(df, [F.col(order_by)], "_row"))
+    earlier = numbered.select((F.col("_row") + n).alias("_row"), F.col(col).alias("_earlier"))
+    return numbered.join(earlier, "_row", "left").withColumn(out, F.col("_earlier")).select(*dict.fromkeys([*df.columns, out]))
 
 
 def backfill(df: DataFrame, col: str, order_by: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fill a null with the next present value in the series."""
-    w = Window.partitionBy(*by).orderBy(F.col(order_by).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(col, F.last(col, ignorenulls=True).over(w))
+    """Fill a null with the next present value in the series.
+
+    Without ``by`` the table is one long series. It is cut into ranges; each fills its own gaps, and
+    those at its end take the first value of the next range that has one.
+    """
+    if by:
+        w = Window.partitionBy(*by).orderBy(F.col(order_by).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(col, F.last(col, ignorenulls=True).over(w))
+    ranged = store_ranges(df, [F.col(order_by)])
+    later = Window.partitionBy("_range").orderBy(F.col(order_by).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    filled = ranged.withColumn("_next", F.last(col, ignorenulls=True).over(later))
+    # One row for each range.
+    edges = ranged.groupBy("_range").agg(F.min_by(col, F.when(F.col(col).isNotNull(), F.col(order_by))).alias("_first"))
+    after = Window.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    edges = edges.select("_range", F.first("_first", ignorenulls=True).over(after).alias("_edge"))
+    return filled.join(F.broadcast(edges), "_range").withColumn(col, F.coalesce("_next", "_edge")).select(*df.columns)
 
 
 def previous_value(df: DataFrame, col: str, order_by: str, by: Sequence[str], out: str) -> DataFrame:
