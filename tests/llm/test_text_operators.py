@@ -266,3 +266,10 @@ def test_empty_tables(docs):
         assert result.count() == 0
     vectors = none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
     assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 6, 8, 12, 30])
+def test_small_tables_give_all_neighbours(spark, size):
+    rows = spark.createDataFrame([(i, random.normal(size=16).tolist()) for i in range(size)], "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in neighbours.nearest_neighbours(rows, rows).collect())
+    assert found == {i: min(5, size - 1) for i in range(size)}

@@ -131,8 +131,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _route(forest: list[Tree], sizes: np.ndarray, share: float):
-    wanted = share * sizes[0].sum()
+def _route(forest: list[Tree], sizes: np.ndarray, share: float, k: int):
+    # A row may be found through every tree, so this many hold k others and the query itself.
+    wanted = max(share * sizes[0].sum(), len(forest) * (k + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,8 +177,8 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, nearest first and ties to
     the smaller id. A query looks into leaves that together hold ``share`` times the rows of
-    the table; rows found through several trees count each time. A row is never its own
-    neighbour. Rows whose id or vector is null, or whose vector is all zero or has a null or
+    the table; rows found through several trees count each time. It finds ``k`` neighbours
+    whenever there are as many other rows. A row is never its own neighbour. Rows whose id or vector is null, or whose vector is all zero or has a null or
     non-finite component, take no part. All vectors must have one length. Other columns are
     ignored, whatever their names.
     """
@@ -201,7 +202,7 @@ def nearest_neighbours(
     for tree, leaf, n in filed.groupBy("tree", "leaf").count().collect():
         sizes[tree, leaf] = n
     chunks = F.element_at(F.array(*(F.lit(int(-(-n // CHUNK_ROWS)) or 1) for n in sizes.ravel())), F.col("tree") * sizes.shape[1] + F.col("leaf") + 1)
-    routed = usable(queries).withColumnRenamed("id", "query_id").mapInArrow(_route(forest, sizes, share), "query_id long, vector array<double>, tree int, leaf int")
+    routed = usable(queries).withColumnRenamed("id", "query_id").mapInArrow(_route(forest, sizes, share, k), "query_id long, vector array<double>, tree int, leaf int")
     asked = routed.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     held = filed.withColumn("chunk", F.pmod(F.xxhash64("vector"), chunks).cast("int"))
     key = ["tree", "leaf", "chunk"]
