@@ -1,11 +1,14 @@
 """Landing CSV lines and scoring payloads: odd rows built here, parsed as the rules say."""
 
+import csv
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemill.sources import landing
 from tidemill.sources import requests as R
+from tidemill.sources.tables import read_csv
 
 HEADER = ",".join(landing.BANK_COLUMNS)
 GOOD = '1,15000001,"Smith, Jr",600,France,Female,40,3,0.00,1,1,0,1000.50,0'
@@ -98,3 +101,21 @@ def test_served_predictions_need_matching_length(spark):
     )
     got = sorted((r.request_id, r.row_pos, r.prediction) for r in R.served_predictions(R.parse_requests(df)).collect())
     assert got == [(0, 0, 1), (1, 0, 0), (1, 1, 1)]
+
+
+def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up notes with breaks, quotes and commas; splits of 2 kB cut through many of them.
+    rows = [(str(i), ["plain", "two\nlines", 'a "quoted"\n\n,end', "x" * 3000 + "\n\ny", " spaced "][i % 5], f"e{i}") for i in range(400)]
+    path = tmp_path / "notes.csv"
+    with path.open("w", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows([("id", "a note", "end"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(str(path)).select(F.col("_metadata.file_block_start")).distinct().count() > 50
+        got = read_csv(spark, str(path), StructType.fromDDL("id string, `a note` string, end string"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
+    path.write_text('a,b\n1,5" pipe\n2,x\n')
+    assert sorted(map(tuple, read_csv(spark, str(path)).collect())) == [(1, '5" pipe'), (2, "x")]

@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.sources.storage import current, newest_version, publish, stable_dir
+from tidemill.sources.landing import WELL_FORMED
+from tidemill.sources.storage import current, newest_version, publish, stable_dir, stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,13 +113,47 @@ def infer_numbers(df: DataFrame) -> DataFrame:
     return df.select(*[c.cast(kind).alias(name) for c, kind, name in zip(cols, kinds, df.columns)])
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the CSV files at ``path`` but for their headers, as ``record``; large files are read by many tasks.
+
+    A line break belongs to a field if an odd number of quotes comes before it. Each split of a file
+    counts its quotes; with the counts of the splits before it, it knows whether it begins inside a
+    field. Only the lines of records that have breaks are brought together.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = stored(text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"), "value",
+        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"),
+    ))
+    splits, inside = Window.partitionBy("file").orderBy("split"), Window.partitionBy("file", "split").orderBy("line")
+    earlier = splits.rowsBetween(Window.unboundedPreceding, -1)
+    totals = lines.groupBy("file", "split").agg(F.sum("odd").alias("odds"), F.min("line").alias("head"))
+    totals = totals.select("file", "split", F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("before"), F.first("head").over(splits).alias("head"))
+    quotes = F.col("before") + F.coalesce(F.sum("odd").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = lines.join(totals, ["file", "split"]).withColumn("starts", quotes % 2 == 0)
+    marked = marked.withColumn("first", F.last(F.when(F.col("starts"), F.col("line")), ignorenulls=True).over(inside))
+
+    # Lines at the top of a split may go on with the last record of an earlier one.
+    begun = marked.groupBy("file", "split").agg(F.max("first").alias("last"))
+    begun = begun.select("file", "split", F.last("last", ignorenulls=True).over(earlier).alias("open"))
+    body = marked.join(begun, ["file", "split"]).withColumn("first", F.coalesce("first", "open")).where(F.col("first") != F.col("head"))
+    whole = F.col("starts") & (F.col("odd") == 0)
+    broken = body.where(~whole).groupBy("file", "first").agg(F.sort_array(F.collect_list(F.struct("split", "line", "value"))).alias("lines"))
+    return body.where(whole & (F.col("value") != "")).select(F.col("value").alias("record")).union(broken.select(F.array_join("lines.value", "\n")))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV, quoted line breaks included. The usual texts for a missing value become null.
 
-    With no schema, number columns are recognised by their values.
+    With no schema, number columns are recognised by their values. If a quote stands where the
+    format allows none, its files are read from top to end, each by one task.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n")
-    text = reader.option("inferSchema", False).csv(path)
+    text = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n", inferSchema=False).csv(path)
+    records = stored(csv_records(spark, path))
+    if records.where(~F.concat(F.lit(","), "record").rlike(WELL_FORMED)).isEmpty():
+        fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in text.columns)
+        text = records.select(F.from_csv("record", fields, {"escape": '"'}).alias("r")).select("r.*")
     text = text.select(*[F.when(~F.col(f"`{c}`").isin(NULL_TEXTS), F.col(f"`{c}`")).alias(c) for c in text.columns])
     if schema is None:
         return infer_numbers(text)
@@ -128,7 +163,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files to the new folder ``path``; text keeps its outer spaces and line breaks.
 
-    A file ends after a million rows, since one with quoted line breaks is read by a single task.
+    A file ends after a million rows, so that other tools can share the work of reading.
     """
     df.write.options(
         header=True, escape='"', quoteAll=True, lineSep="\n", maxRecordsPerFile=1_000_000,
