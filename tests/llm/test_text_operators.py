@@ -1,5 +1,6 @@
 """Text operators against plain loops, on small made-up rows with odd ones among them."""
 
+import base64
 import hashlib
 import math
 import re
@@ -64,7 +65,16 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), root[i], root[i] == i) for i in got}
     assert len(got) == len(TEXTS)
     kept = near_duplicates.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted({*root})
+    classes = Counter(root[r.doc_id] for r in kept.collect())
+    assert kept.columns == docs.columns and classes == dict.fromkeys(root, 1)
+
+
+def test_rows_are_judged_by_text_whatever_their_id(spark):
+    other = sentence(50)
+    rows = [(7, BASE), (7, other), (None, BASE), (None, other), (1, BASE), (None, None), (None, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "row long, text string"))
+    assert kept.columns == ["row", "text"] and sorted(str(r.text) for r in kept.collect()) == sorted(["", "None", BASE, other])
+    assert near_duplicates.drop_near_duplicates(kept.limit(0)).count() == 0
 
 
 def test_family_in_several_blocks(docs, monkeypatch):
@@ -273,3 +283,22 @@ def test_small_tables_give_all_neighbours(spark, size):
     rows = spark.createDataFrame([(i, random.normal(size=16).tolist()) for i in range(size)], "vec_id long, embedding array<double>")
     found = Counter(r.query_id for r in neighbours.nearest_neighbours(rows, rows).collect())
     assert found == {i: min(5, size - 1) for i in range(size)}
+
+
+def test_pipeline_turns_odd_rows_into_tokens(spark, tmp_path, monkeypatch):
+    """Good texts, copies of them under repeated and null ids, and bad texts; the rank file holds single bytes."""
+    import corpus_pipeline
+
+    good = [sentence(60) for _ in range(60)]
+    rows = [(i, text, "a" if i % 3 else None) for i, text in enumerate(good)]
+    rows += [(None, good[1], "a"), (2, good[3], "b"), (70, None, None), (71, "", "b")]
+    rows += [(100 + i, sentence(60).replace(" ", "!! "), "a") for i in range(60)]
+    folder = str(tmp_path)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.filter("doc_id is not null").selectExpr("doc_id", "int(doc_id < 100) quality").write.parquet(f"{folder}/labels.parquet")
+    (tmp_path / "byte_bpe_50k.tiktoken").write_text("".join(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256)))
+    monkeypatch.setenv("TOKENIZER_DIR", folder)
+    out = corpus_pipeline.run(spark, folder).collect()
+    texts = {bytes(r.tokens).decode() for r in out}
+    assert len(texts & set(good)) > 30 and not any("!!" in text for text in texts)

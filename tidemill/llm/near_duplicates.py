@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import connected_components
@@ -216,13 +216,12 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that stand for their class, with all columns as they were.
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that stand for their class of near-duplicates, with all columns as they were.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay if they have no word
-    or no row with an id has the same text.
+    Rows are told apart by themselves, not by an id, so null and repeated ids make no difference.
+    Rows whose text is null or has no word all stay.
     """
-    ids = near_duplicates(docs, id_col, text_col, **options).filter("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    one = Window.partitionBy("_kept_id").orderBy(F.xxhash64(text_col))
-    joined = docs.join(ids, docs[id_col].cast("long").eqNullSafe(ids["_kept_id"]))
-    return joined.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1 or _kept_id is null").select(*docs.columns)
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    kept = near_duplicates(numbered.select("row", f"doc.`{text_col}`"), "row", text_col, **options).filter("kept").select("row")
+    return numbered.join(kept, "row", "leftsemi").select("doc.*")
