@@ -9,7 +9,7 @@ from tidemill.plans import churn_models, replay, serving
 from tidemill.plans.tracking import newest_model, open_model
 from tidemill.sources import requests as R
 from tidemill.sources.tables import read_table, replace_named
-from tidemill.streaming import release
+from tidemill.streaming import release, requests
 
 
 def test_every_staged_version_predicts_all_labelled_records(spark, sf):
@@ -74,3 +74,27 @@ def test_promoted_model_scores_the_log_once(spark, sf):
     asked = serving.request_records(spark, sf).where(F.col("model_name") == churn_models.MODEL_NAME)
     assert scored.count() == scored.select("request_id", "row_pos").distinct().count() == asked.count() > 0
     assert scored.where("prediction IS NULL").count() == 0
+
+
+def test_best_cutoff_equals_a_plain_search(spark, sf):
+    outcomes = {(r.request_id, r.row_pos): r.actual for r in serving.latest_outcomes(spark, sf).collect()}
+    cards = {c.model_name: c for c in requests.production_scorecards(spark, sf).collect()}
+    scored = {}
+    for r in serving.request_records(spark, sf).collect():
+        card, actual = cards.get(r.model_name), outcomes.get((r.request_id, r.row_pos))
+        if actual is not None and card and card.weights and set(card.weights) <= set(R.FEATURE_NAMES):
+            scored.setdefault(r.model_name, []).append((round(card.intercept + sum(w * r[k] for k, w in card.weights.items()), 9), actual))
+
+    def f1(rows, called):
+        right = sum(a for s, a in rows if called(s))
+        return 2 * right / max(sum(called(s) for s, _ in rows) + sum(a for _, a in rows), 1)
+
+    got = {r.model_name: r for r in replay.tune_decision_threshold(spark, sf).collect()}
+    assert got.keys() == scored.keys() and got
+    for name, rows in scored.items():
+        best, cutoff = max((f1(rows, lambda s: s >= c), c) for c in {s for s, _ in rows})
+        pairs = [(one > zero) + (one == zero) / 2 for one, a in rows if a for zero, b in rows if not b]
+        r = got[name]
+        assert (r.version, r.n_records, r.passes) == (cards[name].version, len(rows), best >= 0.75)
+        assert (r.current_f1, r.cutoff, r.best_f1) == pytest.approx((f1(rows, lambda s: s > 0), cutoff, best))
+        assert r.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)

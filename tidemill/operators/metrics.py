@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.rank import store_ranges
+
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, and 0 when den is 0."""
@@ -68,3 +70,37 @@ def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] =
         *by, "n_rows", "mae", "mse", F.sqrt("mse").alias("rmse"),
         F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
     )
+
+
+def cutoff_metrics(df: DataFrame, label: str, score: str, by: str) -> DataFrame:
+    """Per group ``by``: records, AUC, F1 of class 1 for a score above 0, and the cutoff with the best F1.
+
+    AUC is the share of pairs of a 1 and a 0 in which the 1 scores higher, ties counting half; null
+    without such pairs. With 1 predicted from ``cutoff`` on, F1 is ``best_f1``; ties go to the highest
+    cutoff. Equal scores are counted first, and running totals are taken by ranges of scores, so a
+    group may be of any size.
+    """
+    ones, zeros = F.sum(F.col(label).cast("long")), F.sum(1 - F.col(label).cast("long"))
+    tally = df.groupBy(by, F.col(score).alias("cutoff")).agg(ones.alias("ones"), zeros.alias("zeros"))
+    ranged = store_ranges(tally, [F.col(by), F.col("cutoff").desc()])
+    down = Window.partitionBy(by, "_range").orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, 0)
+    higher = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(by, "_range").agg(F.sum("ones").alias("a"), F.sum("zeros").alias("b"))
+    sums = sums.select(by, "_range", *(F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(c) for c in ("a", "b")))
+    above = F.col("cutoff") > 0
+    totals = ranged.groupBy(by).agg(
+        F.sum("ones").alias("p"), F.sum("zeros").alias("n"), F.sum(F.when(above, F.col("ones")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above, F.col("ones") + F.col("zeros")).otherwise(0)).alias("called"),
+    )
+    # a and b: the ones and zeros that score at least as high.
+    at = ranged.withColumns({"_a": F.sum("ones").over(down), "_b": F.sum("zeros").over(down)}).join(sums, [by, "_range"]).join(totals, by)
+    at = at.withColumns({"a": F.col("a") + F.col("_a"), "b": F.col("b") + F.col("_b")})
+    f1 = 2 * F.col("a") / (F.col("a") + F.col("b") + F.col("p"))
+    pairs = F.col("ones").cast("double") * (F.col("n") - F.col("b") + F.col("zeros") / 2)
+    found = at.groupBy(by, "p", "n", "tp", "called").agg(F.max(F.struct(f1.alias("f1"), "cutoff")).alias("best"), F.sum(pairs).alias("pairs"))
+    return found.select(
+        by, (F.col("p") + F.col("n")).alias("n_records"),
+        F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("pairs") / F.col("p") / F.col("n")).alias("auc"),
+        F.when(F.col("called") + F.col("p") > 0, 2 * F.col("tp") / (F.col("called") + F.col("p"))).otherwise(0.0).alias("current_f1"),
+        "best.cutoff", F.col("best.f1").alias("best_f1"),
+    )

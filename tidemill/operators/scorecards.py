@@ -23,13 +23,17 @@ def staged_scorecards(versions: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def predict(inputs: Sequence[str], weights: str = "weights", intercept: str = "intercept") -> Column:
-    """Class 1 when intercept + sum of weight x value is above 0, else 0.
+def card_score(inputs: Sequence[str], weights: str = "weights", intercept: str = "intercept") -> Column:
+    """Intercept + sum of weight x value.
 
     Null when the scorecard is missing, needs a column outside ``inputs``, or a value it needs is null.
     """
     values = F.create_map(*[part for c in inputs for part in (F.lit(c), F.col(c).cast("double"))])
-    score = F.aggregate(
+    return F.aggregate(
         F.map_entries(weights), F.col(intercept).cast("double"), lambda total, w: total + w["value"] * F.try_element_at(values, w["key"])
     )
-    return (score > 0).cast("int")
+
+
+def predict(inputs: Sequence[str], weights: str = "weights", intercept: str = "intercept") -> Column:
+    """Class 1 when the score is above 0, else 0; null without a score."""
+    return (card_score(inputs, weights, intercept) > 0).cast("int")

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import models as M
-from tidemill.operators.metrics import classification_metrics
-from tidemill.operators.scorecards import predict, staged_scorecards
+from tidemill.operators.metrics import classification_metrics, cutoff_metrics
+from tidemill.operators.scorecards import card_score, predict, staged_scorecards
 from tidemill.plans.churn_models import FOREST
 from tidemill.plans.serving import OUTCOMES, RECORD_KEY, latest_outcome_rows, parsed_requests, request_records
 from tidemill.plans.tracking import record_run, save_run_model
 from tidemill.sources import requests as R
 from tidemill.sources.storage import new_run_dir, stored
 from tidemill.sources.tables import read_table, write_table
+from tidemill.streaming.requests import production_scorecards
 
 RETRAINING = "churn-retraining"
 #: Calendar days of the newest traffic that a retrained model is tested on.
@@ -41,6 +42,21 @@ def staged_version_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_metrics(replayed.where(F.col("prediction").isNotNull()), "actual", "prediction", ["model_name", "version", "stage"])
 
 
+def tune_decision_threshold(spark: SparkSession, data_dir: str, gate: float = 0.75) -> DataFrame:
+    """The score cutoff at which each Production model has its best F1 on labelled records.
+
+    Tells also how the model does now, with a cutoff of 0, and whether the best F1 passes the ``gate``
+    for promotion.
+    """
+    outcomes = latest_outcome_rows(read_table(spark, data_dir, OUTCOMES)).select(*RECORD_KEY, "actual")
+    cards = production_scorecards(spark, data_dir)
+    score = F.round(card_score(R.FEATURE_NAMES), 9)
+    scored = request_records(spark, data_dir).join(outcomes, RECORD_KEY).join(cards, "model_name").select("model_name", "actual", score.alias("score"))
+    found = cutoff_metrics(scored.where(F.col("score").isNotNull()), "actual", "score", "model_name").join(cards.select("model_name", "version"), "model_name")
+    columns = ["model_name", "version", "n_records", "auc", "current_f1", "cutoff", "best_f1"]
+    return found.select(*columns, (F.col("best_f1") >= gate).alias("passes"))
+
+
 def outcome_split(records: DataFrame, outcomes: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Labelled records with their model's ``cutoff``, their ``split`` and their ``label``.
 
