@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidemill.functions import scalars
 from tidemill.functions.text import clean_name
 from tidemill.operators import clean as C
 from tidemill.operators import stats as S
@@ -194,3 +195,9 @@ def test_exact_split_has_exactly_its_share(spark, rows, share):
     test = {r.id for r in split.where("split = 'test'").collect()}
     hashes = sorted((hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], i) for i in range(rows))
     assert test == {i for _, i in hashes[: math.ceil(Fraction(share) * rows)]} and split.count() == rows
+
+
+def test_small_column_functions(spark):
+    df = spark.createDataFrame([("12", 3.0, 4.0, {"k": "v"}), ("-5", 2.0, -1.0, {}), (None, None, 1.0, None)], "t string, a double, b double, m map<string,string>")
+    got = df.select(scalars.to_int("t"), scalars.interaction("a", "b"), scalars.smoothed_ratio("a", "b"), scalars.map_value("m", "k")).collect()
+    assert [tuple(r) for r in got] == [(12, 12.0, 0.6, "v"), (-5, -2.0, None, None), (None, None, None, None)]

@@ -15,11 +15,6 @@ from tidemill.operators.clean import null_if_nan, require_columns
 from tidemill.sources.storage import stored
 
 
-def row_count(df: DataFrame) -> int:
-    """COUNT(*)."""
-    return df.count()
-
-
 def to_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), value: str = "value") -> DataFrame:
     """Unpivot ``cols`` into (by..., column_name, value) rows, value as double."""
     require_columns(df, [*cols, *by])
