@@ -1,11 +1,14 @@
 """Model invariants: better than the majority class, exact save/load, input checks."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemill.operators import models as M
-from tidemill.plans import bank, churn_models, species
+from tidemill.plans import bank, bank_models, churn_models, forecast, species
+from tidemill.plans.tracking import newest_model, open_model
 
 
 def test_churn_lifecycle_and_importances(spark, sf):
@@ -61,13 +64,47 @@ def test_logistic_bank_is_the_l2_optimum(spark, sf):
 
 
 def bank_models_fit(spark, sf):
-    from tidemill.plans import bank_models
-
     return bank_models.fit_logistic_bank(spark, sf)
 
 
-def test_unknown_model_type_is_an_error(spark, sf):
-    from tidemill.plans import bank_models
+def test_landmark_features_give_the_kernel_and_survive_saving(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(20, 3))
+    df = spark.createDataFrame(points.tolist(), "a double, b double, c double")
+    kernel = M.KernelFeatures.at(points, ["a", "b", "c"], 0.4)
+    kernel.save(str(tmp_path / "kernel"))
+    for stage in (kernel, M.KernelFeatures.load(str(tmp_path / "kernel"))):
+        made = np.array([r[0].toArray() for r in stage.transform(df).select(M.VECTOR).collect()])
+        want = np.exp(-0.4 * ((points[:, None] - points[None]) ** 2).sum(axis=2))
+        assert np.abs(made @ made.T - want).max() < 1e-6
+
+
+def test_model_selection_uses_each_customer_once(spark, sf):
+    out = bank_models.bank_model_selection(spark, sf).toPandas()
+    table = bank.training_rows(bank.feature_table(spark.read.parquet(f"{sf}/bank_customers.parquet")))
+    rows = table.toPandas()
+    ids = sorted(set(rows.CustomerId), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    fold = rows.CustomerId.map({c: at % 5 for at, c in enumerate(ids)})
+    assert len(out) == 15 and (out.n_train + out.n_test == len(rows)).all()
+    assert all(n == (fold == f).sum() for f, n in zip(out.fold, out.n_test))
+    means = out.groupby("model_type")[["f1", "accuracy"]].mean().sort_values(["f1", "accuracy"])
+    assert set(out[out.chosen].model_type) == {means.index[-1]}
+    model, schema, meta = open_model(spark, sf, newest_model(spark, sf, bank_models.SELECTION))
+    assert meta["model_type"] == means.index[-1] and M.score(model, schema, table).count() == len(rows)
+
+
+def test_backtest_is_blind_to_the_future(spark, sf, tmp_path):
+    before = forecast.demand_backtest(spark, sf).toPandas()
+    assert len(before) == 6 and (before.mae <= before.rmse).all()
+    last, raw = before.month.max(), spark.read.parquet(f"{sf}/demand_daily.parquet")
+    # Rows invented for the test: corrections of old days that arrive once the last month has begun.
+    late = raw.where(F.col("date") < F.lit(last)).withColumns({"demand": F.lit(1e6), "loaded_at": F.lit(last).cast(raw.schema["loaded_at"].dataType)})
+    raw.union(late).write.parquet(str(tmp_path / "demand_daily.parquet"))
+    after = forecast.demand_backtest(spark, str(tmp_path)).toPandas()
+    assert list(after.n_train) == list(before.n_train)
+    assert after.mae.iloc[-1] < 1e5  # only the first day's previous demand was corrected
 
+
+def test_unknown_model_type_is_an_error(spark, sf):
     with pytest.raises(ValueError):
         bank_models.bank_train_evaluate(spark, sf, model_type="Boosting")

@@ -9,20 +9,22 @@ distributes like any other projection.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tidemill.functions.scalars import double_sql
 from tidemill.operators.clean import no_nulls, require_columns
 
 VECTOR = "features_vec"
@@ -62,47 +64,64 @@ def logistic(label: str, n_rows: int, c: float = 1.0, family: str = "auto", max_
     )
 
 
-def rff_sql(features: Sequence[str], gamma: float, components: int = 128, seed: int = 42, prefix: str = "rff_") -> tuple[str, list[str]]:
-    """SQL for random Fourier features approximating exp(-gamma ||x - y||^2).
+class KernelFeatures(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Features whose dot products approximate the kernel exp(-gamma ||x - y||^2).
 
-    z_k(x) = sqrt(2 / D) cos(w_k . x + b_k), with w_k ~ N(0, 2 gamma) and b_k ~ U(0, 2 pi)
-    (Rahimi and Recht, 2007). The draws are parameters of the transform, not data.
+    Each row is compared with a fixed set of landmark rows, and the results are multiplied by
+    the inverse root of the landmarks' own kernel matrix (Williams and Seeger, 2001). A missing
+    input gives NaN features.
     """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    scale = math.sqrt(2.0 / components)
-    names, exprs = [], []
-    for k in range(components):
-        dot = " + ".join(f"({double_sql(w[k, j])} * CAST({f} AS DOUBLE))" for j, f in enumerate(features))
-        names.append(f"{prefix}{k}")
-        exprs.append(f"{double_sql(scale)} * cos({dot} + {double_sql(b[k])}) AS {prefix}{k}")
-    return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__", names
 
+    landmarks = Param(Params._dummy(), "landmarks", "landmark rows, one after the other", TypeConverters.toListFloat)
+    whitening = Param(Params._dummy(), "whitening", "matrix for the kernel values, row by row", TypeConverters.toListFloat)
+    gamma = Param(Params._dummy(), "gamma", "width of the kernel", TypeConverters.toFloat)
 
-def svm_rbf(train: DataFrame, label: str, features: Sequence[str], c: float = 1.0, components: int = 128, seed: int = 42) -> PipelineModel:
-    """Fit an RBF-kernel SVM through random Fourier features and a linear SVM.
+    @classmethod
+    def at(cls, points: np.ndarray, features: Sequence[str], gamma: float, out: str = VECTOR) -> KernelFeatures:
+        """Features for the landmarks ``points``, one row each; near-repetitions add no feature."""
+        size, directions = np.linalg.eigh(np.exp(-gamma * _square_distances(points, points)))
+        real = size > 1e-9 * size.max()
+        stage = cls()
+        return stage._set(
+            inputCols=list(features), outputCol=out, gamma=gamma, landmarks=points.ravel().tolist(),
+            whitening=(directions[:, real] / np.sqrt(size[real])).ravel().tolist(),
+        )
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names, gamma = self.getInputCols(), self.getOrDefault("gamma")
+        points = np.array(self.getOrDefault("landmarks")).reshape(-1, len(names))
+        whitening = np.array(self.getOrDefault("whitening")).reshape(len(points), -1)
+
+        @F.pandas_udf("array<double>")
+        def compare(*columns: pd.Series) -> pd.Series:
+            return pd.Series(list(np.exp(-gamma * _square_distances(np.column_stack(columns), points)) @ whitening))
+
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(compare(*(F.col(n).cast("double") for n in names))))
+
+
+def _square_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.maximum((x * x).sum(axis=1)[:, None] - 2 * x @ y.T + (y * y).sum(axis=1), 0)
+
+
+def svm_rbf(train: DataFrame, label: str, features: Sequence[str], c: float = 1.0, landmarks: int = 64, seed: int = 42) -> PipelineModel:
+    """Fit an RBF-kernel SVM through landmark features and a linear SVM.
 
     gamma = 1 / (number of features x variance of all feature values), as for the
     usual 'scale' setting; the variance comes from one aggregate over the train rows.
-    The Fourier features of the train rows are computed once and kept while the linear
-    SVM iterates over them.
+    The landmarks are ``landmarks`` different train rows, picked by a seeded hash.
     """
-    flat = train.select(F.explode(F.array(*[F.col(f).cast("double") for f in features])).alias("v"))
+    values = [F.col(f).cast("double").alias(f) for f in features]
+    flat = train.select(F.explode(F.array(*values)).alias("v"))
     stats = flat.agg(F.var_pop("v").alias("var"), F.count(F.lit(1)).alias("n")).first()
-    var = stats["var"] or 0.0
-    gamma = 1.0 / (len(features) * var) if var > 0 else 1.0
-    sql, names = rff_sql(features, gamma, components, seed)
-    prep = [SQLTransformer(statement=sql), assembler(names)]
-    ready = train
-    for st in prep:
-        ready = st.transform(ready)
+    gamma = 1.0 / (len(features) * stats["var"]) if stats["var"] else 1.0
+    picked = train.select(*values).distinct().orderBy(F.xxhash64(F.lit(seed), *features), *features).limit(landmarks).collect()
+    kernel = KernelFeatures.at(np.array(picked, float), features, gamma)
+    ready = kernel.transform(train).select(label, VECTOR).persist()
     n = int(stats["n"]) // max(len(features), 1)
-    ready = ready.select(label, VECTOR).persist()
     svc = LinearSVC(featuresCol=VECTOR, labelCol=label, regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=100)
     fitted = svc.fit(ready)
     ready.unpersist()
-    return PipelineModel(stages=[*prep, fitted])
+    return PipelineModel(stages=[kernel, fitted])
 
 
 def classifier_pipeline(train: DataFrame, label: str, features: Sequence[str], model_type: str = "RandomForest", **params) -> Pipeline:

@@ -3,6 +3,7 @@ record the run, validate a saved model on its hold-out rows, register and score.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +11,19 @@ from tidemill.functions.scalars import split_label
 from tidemill.operators import models as M
 from tidemill.operators.history import with_versions
 from tidemill.operators.metrics import classification_metrics
+from tidemill.operators.rank import global_row_number
 from tidemill.operators.stats import select_k_best, selected_features
 from tidemill.plans import bank
-from tidemill.plans.tracking import history_path, newest_model, open_model, record_run, save_run_model
+from tidemill.plans.tracking import history_path, newest_model, open_model, record_run, save_run_model, train_each
 from tidemill.sources.storage import stored
 from tidemill.sources.tables import read_table, replace_named, stage_csv
 
 MODEL_NAME = "bank-churn-w00"
 EXPERIMENT = "bank-churn"
+SELECTION = "bank-model-selection"
+METRICS = ["accuracy", "precision", "recall", "f1"]
 K_BEST = 10
+FOLDS = 5
 FOREST = {"trees": 100, "depth": 10, "leaf": 1, "seed": 42}
 
 
@@ -28,6 +33,14 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("split", split_label(42, 0.2, "CustomerId"))
 
 
+def fit_type(train: DataFrame, features: list[str], model_type: str) -> PipelineModel:
+    """Fit one of the three model types with its settings for bank customers."""
+    if model_type == "SVM":
+        return M.svm_rbf(train, "label", features)
+    forest = FOREST if model_type == "RandomForest" else {}
+    return M.classifier_pipeline(train, "label", features, model_type, **forest).fit(train)
+
+
 def train_bank_model(spark: SparkSession, data_dir: str, model_type: str) -> dict:
     """Select, split, fit, evaluate, record and save one bank model. Returns its figures and URI."""
     if model_type not in M.MODEL_TYPES:
@@ -36,10 +49,7 @@ def train_bank_model(spark: SparkSession, data_dir: str, model_type: str) -> dic
     feats = selected_features(select_k_best(rows, "label", bank.TRAINING_FEATURES, K_BEST))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     forest = FOREST if model_type == "RandomForest" else {}
-    if model_type == "SVM":
-        model = M.svm_rbf(train, "label", feats)
-    else:
-        model = M.classifier_pipeline(train, "label", feats, model_type, **forest).fit(train)
+    model = fit_type(train, feats, model_type)
     scored = model.transform(test).withColumn("pred", F.col("prediction").cast("int"))
     m = classification_metrics(scored, "label", "pred").first()
     metrics = {k: float(m[k]) for k in ("accuracy", "precision", "recall", "f1")}
@@ -60,6 +70,57 @@ def bank_train_evaluate(spark: SparkSession, data_dir: str, model_type: str = "R
     )
 
 
+def customer_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add ``fold``: customers in the order of a seeded hash are dealt to the folds in turn, with all their rows."""
+    order = [F.md5(F.concat(F.lit("42:"), F.col("CustomerId").cast("string"))), F.col("CustomerId")]
+    dealt = global_row_number(rows.select("CustomerId").distinct(), order, out="_place")
+    return rows.join(dealt, "CustomerId").withColumn("fold", ((F.col("_place") - 1) % folds).cast("int")).drop("_place")
+
+
+def bank_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the three bank classifiers, and train the best on all rows for release.
+
+    The best has the highest mean F1, then the highest mean accuracy. Features are selected anew for
+    each fold, from the other folds. Every fit is recorded as a run, and the final model is saved
+    with its input schema. A fold without train rows has no model and scores 0.
+    """
+    rows = stored(customer_folds(bank.training_rows(bank.feature_table(read_table(spark, data_dir, bank.BANK_TABLE)))))
+    sizes = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+
+    def features_without(fold: int | None) -> list[str]:
+        return selected_features(select_k_best(rows if fold is None else rows.where(F.col("fold") != fold), "label", bank.TRAINING_FEATURES, K_BEST))
+
+    def judge(task: tuple[str, int]) -> tuple:
+        model_type, fold = task
+        if sizes[fold] == total:
+            return 0.0, 0.0, 0.0, 0.0
+        model = fit_type(rows.where(F.col("fold") != fold), features[fold], model_type)
+        scored = model.transform(rows.where(F.col("fold") == fold)).withColumn("pred", F.col("prediction").cast("int"))
+        return tuple(classification_metrics(scored, "label", "pred").select(*METRICS).first())
+
+    trained = [fold for fold in sorted(sizes) if sizes[fold] < total]
+    features = dict(zip(trained, train_each(features_without, trained), strict=True))
+    tasks = [(model_type, fold) for model_type in sorted(M.MODEL_TYPES) for fold in sorted(sizes)]
+    results = dict(zip(tasks, train_each(judge, tasks), strict=True))
+    for (model_type, fold), found in results.items():
+        record_run(spark, data_dir, SELECTION, {"model_type": model_type, "fold": fold}, dict(zip(METRICS, found, strict=True)))
+
+    def mean(model_type: str, metric: str) -> float:
+        return sum(results[model_type, fold][METRICS.index(metric)] for fold in sizes) / len(sizes)
+
+    best = None
+    if sizes:
+        best = max(sorted(M.MODEL_TYPES), key=lambda t: (mean(t, "f1"), mean(t, "accuracy")))
+        chosen = features_without(None)
+        run_id = record_run(spark, data_dir, SELECTION, {"model_type": best, "features": ",".join(chosen)}, {f"mean_{m}": mean(best, m) for m in METRICS})
+        save_run_model(spark, data_dir, SELECTION, run_id, fit_type(rows, chosen, best), M.schema_of(rows, chosen), {"features": chosen, "model_type": best})
+    return spark.createDataFrame(
+        [(t, fold, total - sizes[fold], sizes[fold], *found, t == best) for (t, fold), found in results.items()],
+        "model_type string, fold int, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double, chosen boolean",
+    )
+
+
 def bank_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the hold-out rows with the bank model saved last; one-row report, also as CSV.
 

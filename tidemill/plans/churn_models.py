@@ -154,7 +154,7 @@ def score_batch_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_svm_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RBF-kernel SVM (random Fourier features) of churn on the churn features; hold-out quality."""
+    """RBF-kernel SVM (landmark features) of churn on the churn features; hold-out quality."""
     out = new_run_dir(spark, data_dir, "fit_svm_churn")
     stored, state = churn.split_store(spark, data_dir, out)
     feats = state.feature_names()

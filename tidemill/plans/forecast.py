@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from tidemill.operators.clean import drop_missing, no_nulls
 from tidemill.operators.metrics import regression_metrics
 from tidemill.operators.quality import quality_gate
 from tidemill.plans import demand
-from tidemill.plans.tracking import new_run_id, record_run, save_run_model
-from tidemill.sources.storage import new_run_dir
+from tidemill.plans.tracking import new_run_id, record_run, save_run_model, train_each
+from tidemill.sources.storage import new_run_dir, stored
 from tidemill.sources.tables import read_table
 
 DEMAND_FEATURES = [
@@ -21,6 +23,8 @@ DEMAND_FEATURES = [
     "previous_days_demand", "month", "year", "day_of_week",
 ]
 DEMAND_FOREST = {"trees": 100, "depth": 6, "leaf": 4, "seed": 888}
+#: Latest months whose demand is forecast again to judge the model.
+BACKTEST_MONTHS = 6
 GATE_FEATURES = ["age", "tenure", "monthly_charges"]
 
 
@@ -42,6 +46,38 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the demand forest would have forecast each of the latest months, beside the previous day's demand.
+
+    The model of a month knows only rows that are dated and were loaded before the month began, as
+    they stood then: later corrections are undone. A month without such rows has no forecast errors.
+    """
+    raw = read_table(spark, data_dir, demand.DEMAND)
+    complete = no_nulls(DEMAND_FEATURES + ["demand"])
+    starts = F.trunc("date", "month").alias("month_start")
+    days = stored(demand.feature_table(raw).where(complete).select("*", starts))
+    months = [r[0] for r in days.select("month_start").distinct().orderBy(F.desc("month_start")).limit(BACKTEST_MONTHS).collect()]
+
+    def forecast(start: dt.date) -> tuple:
+        known = raw.where((F.col("date") < F.lit(start)) & (F.col("loaded_at") < F.lit(start)))
+        train, test = stored(demand.feature_table(known).where(complete)), days.where(F.col("month_start") == F.lit(start))
+        naive = regression_metrics(test, "demand", "previous_days_demand").first()
+        n_train, errors = train.count(), (None, None)
+        if n_train:
+            model = Pipeline(stages=[M.assembler(DEMAND_FEATURES), M.forest_regressor("demand", **DEMAND_FOREST)]).fit(train)
+            found = regression_metrics(model.transform(test), "demand", "prediction").first()
+            errors = (found.mae, found.rmse)
+        return start, n_train, naive.n_rows, *errors, naive.mae, naive.rmse
+
+    columns = ["month", "n_train", "n_test", "mae", "rmse", "naive_mae", "naive_rmse"]
+    report = train_each(forecast, sorted(months))
+    for row in report:
+        found = dict(zip(columns, row, strict=True))
+        metrics = {name: value for name, value in found.items() if name != "month" and value is not None}
+        record_run(spark, data_dir, "demand-backtest", {**DEMAND_FOREST, "month": found["month"]}, metrics)
+    return spark.createDataFrame(report, "month date, n_train bigint, n_test bigint, mae double, rmse double, naive_mae double, naive_rmse double")
+
+
 def next_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand of the day after each series' last one, by a forest fitted on all complete days.
 

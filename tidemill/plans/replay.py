@@ -7,7 +7,7 @@ trains a new model on older requests and compares it with what was served in the
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import models as M
@@ -15,7 +15,7 @@ from tidemill.operators.metrics import classification_metrics, cutoff_metrics
 from tidemill.operators.scorecards import card_score, predict, staged_scorecards
 from tidemill.plans.churn_models import FOREST
 from tidemill.plans.serving import OUTCOMES, RECORD_KEY, latest_outcome_rows, parsed_requests, request_records
-from tidemill.plans.tracking import record_run, save_run_model
+from tidemill.plans.tracking import record_run, save_run_model, train_each
 from tidemill.sources import requests as R
 from tidemill.sources.storage import new_run_dir, stored
 from tidemill.sources.tables import read_table, write_table
@@ -101,24 +101,26 @@ def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("cutoff").alias("cutoff"), F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
         F.avg(F.when(test & F.col("served").isNotNull(), right)).alias("served_accuracy"),
     )
+    def retrain(model: Row) -> tuple[PipelineModel, float] | None:
+        return _retrain(rows.where(F.col("model_name") == model.model_name)) if model.n_train else None
+
+    models = summary.collect()  # one row per served model name
     report = []
-    for model in summary.collect():  # one row per served model name; each forest is trained by the whole cluster
-        own = rows.where(F.col("model_name") == model.model_name)
-        accuracy = _retrain(spark, data_dir, own, model.asDict()) if model.n_train else None
-        report.append((*model, accuracy))
+    for model, trained in zip(models, train_each(retrain, models), strict=True):
+        report.append((*model, trained and trained[1]))
+        if trained:
+            params = {**FOREST, "model": "RandomForest", "model_name": model.model_name, "cutoff": str(model.cutoff)}
+            run_id = record_run(spark, data_dir, RETRAINING, params, {"accuracy": trained[1]})
+            save_run_model(spark, data_dir, RETRAINING, run_id, trained[0], M.schema_of(rows, R.FEATURE_NAMES), {"features": R.FEATURE_NAMES, "params": FOREST})
     return spark.createDataFrame(
         report, "model_name string, cutoff timestamp_ntz, n_train bigint, n_test bigint, served_accuracy double, new_accuracy double"
     )
 
 
-def _retrain(spark: SparkSession, data_dir: str, rows: DataFrame, summary: dict) -> float:
-    """Fit, test, record and save the new model of one name; return its accuracy."""
+def _retrain(rows: DataFrame) -> tuple[PipelineModel, float]:
+    """Fit a new model on the train rows of one name; return it with its accuracy on the test rows."""
     inputs = M.assembler(R.FEATURE_NAMES)
     train = inputs.transform(rows.where(F.col("split") == "train")).select("label", M.VECTOR)
     model = PipelineModel(stages=[inputs, M.forest_classifier("label", **FOREST).fit(train)])
     scored = model.transform(rows.where(F.col("split") == "test"))
-    accuracy = float(scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0])
-    params = {**FOREST, "model": "RandomForest", "model_name": summary["model_name"], "cutoff": str(summary["cutoff"])}
-    run_id = record_run(spark, data_dir, RETRAINING, params, {"accuracy": accuracy})
-    save_run_model(spark, data_dir, RETRAINING, run_id, model, M.schema_of(rows, R.FEATURE_NAMES), {"features": R.FEATURE_NAMES, "params": FOREST})
-    return accuracy
+    return model, float(scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0])

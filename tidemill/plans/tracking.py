@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,9 @@ from tidemill.operators.history import new_history_rows, source_runs
 from tidemill.sources.storage import current, path_exists, publish, stable_dir
 from tidemill.sources.tables import named_table, write_table
 
+#: Models that are trained at the same time; each is trained by the whole cluster.
+TRAINED_AT_ONCE = 4
+Item, Result = TypeVar("Item"), TypeVar("Result")
 HISTORY_SCHEMA = (
     "run_id string, experiment_id string, kind string, key string, string_value string, "
     "metric_value double, start_time timestamp_ntz"
@@ -29,6 +35,12 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def train_each(train: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``train`` of every item, several at a time, so that small models need not wait for each other."""
+    with ThreadPoolExecutor(TRAINED_AT_ONCE) as jobs:
+        return list(jobs.map(train, items))
+
+
 def record_run(
     spark: SparkSession,
     data_dir: str,
