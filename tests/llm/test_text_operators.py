@@ -217,6 +217,25 @@ def test_licenses(spark):
     assert got[4].n_words == 0 and got[0].n_words == 5
 
 
+def test_repeated_phrases_are_no_notice(spark):
+    notice = licenses.NOTICES[0].text.split()
+    changed = " ".join(notice[:8] + ["and", "everyone"] + notice[8:])
+    texts = ["to any person obtaining " * 12, " ".join(" ".join(notice[i : i + 5] + ["word"] * 30) for i in range(0, 20, 5)), changed]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[s.label for s in found[i].spans] for i in range(3)] == [[], [], ["mit"]]
+
+
+def test_license_names_equal_a_plain_loop(spark):
+    rng = np.random.default_rng(11)
+    parts = ["mit", "license", "MIT-License", "apache", "general public", "license,", "x", "é"]
+    texts = [" ".join(rng.choice(parts, n)) for n in rng.integers(0, 60, 40)]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.NAMES))
+    for i, text in enumerate(texts):
+        split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        want = [(t.label, at) for t in licenses.NAMES for at in range(len(split)) if split[at : at + len(t.text.split())] == t.text.split()]
+        assert sorted((s.label, s.first_word) for s in found[i].spans) == sorted(want) and found[i].n_words == len(split)
+
+
 def test_licenses_row_by_row(spark):
     # Made-up rows: equal ones, and different texts of one length without an id.
     rows = [(1, "general public"), (1, "general public"), (None, "mit license"), (None, "some words"), (2, "mit license"), (2, "mit license")]

@@ -3,7 +3,8 @@
 Every run of k words of a text is hashed and joined to the places of the same run in license
 templates. A match at word p of the text and word t of the template votes for the diagonal
 p - t, where the template would begin. Neighbouring diagonals of long notices are merged, as a
-word more or less shifts the rest. A span counts if enough of the template is found on it.
+word more or less shifts the rest. A span is verified by the different places of the template
+that are found on it, so a phrase that is only repeated does not pass for the whole notice.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ NAMES = (
     Template("apache", "apache license", phrase=True),
     Template("gpl", "general public license", phrase=True),
 )
-#: Opening or characteristic sentences of common licenses, and further names.
+#: Whole texts, opening or characteristic sentences of common licenses, and further names.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Template("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -48,10 +49,21 @@ NOTICES = (
     Template("bsd", "bsd license", phrase=True),
     Template("mpl", "mozilla public license", phrase=True),
     Template("cc", "creative commons attribution", phrase=True),
+    Template(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+        "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject "
+        "to the following conditions the above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the software the software is provided as is without warranty of any kind express or implied including but not limited "
+        "to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or "
+        "copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising "
+        "from out of or in connection with the software or the use or other dealings in the software",
+    ),
 )
 PHRASE_GRAM, NOTICE_GRAM = 2, 4
-#: Diagonals this close belong to one span, and this share of a notice must be found on it.
-SLACK, MIN_SHARE = 4, 0.6
+#: So many words may a notice gain or lose on its way, and this share of it must be found in place.
+MAX_DRIFT, MIN_SHARE = 8, 0.6
 
 
 def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,16 +118,22 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOT
     def of(values: Column) -> Column:
         return F.element_at(values, F.col("template") + 1)
 
-    diagonals = votes("pairs", True).union(votes("runs", False)).groupBy(*text, "template", "diagonal").agg(F.size(F.collect_set("at")).alias("count"))
+    diagonals = votes("pairs", True).union(votes("runs", False)).groupBy(*text, "template", "diagonal").agg(F.collect_set(F.col("at") - F.col("diagonal")).alias("places"))
     along = Window.partitionBy(*text, "template").orderBy("diagonal")
-    apart = of(phrases) | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK)
+    near = along.rangeBetween(0, MAX_DRIFT)
+    places = F.when(of(phrases), F.col("places")).otherwise(F.array_distinct(F.flatten(F.collect_list("places").over(near))))
+    last = F.when(of(phrases), F.col("diagonal")).otherwise(F.max("diagonal").over(near))
+    verified = (
+        diagonals.select(*text, "template", "diagonal", last.alias("last"), (F.size(places) / of(sizes)).alias("share"))
+        .filter(F.col("share") >= F.when(of(phrases), 1.0).otherwise(MIN_SHARE))
+    )
+    # A notice is found from several diagonals close to its own; they are one span.
+    apart = of(phrases) | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_DRIFT)
     spans = (
-        diagonals.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
+        verified.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("begins").over(along))
         .groupBy(*text, "template", "span")
-        .agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), F.sum("count").alias("votes"))
-        .withColumn("share", F.least(F.col("votes") / of(sizes), F.lit(1.0)))
-        .filter(F.col("share") >= F.when(of(phrases), 1.0).otherwise(MIN_SHARE))
+        .agg(F.min("diagonal").alias("first"), F.max("last").alias("last"), F.max("share").alias("share"))
         .select(*text, F.lit(0).alias("rows"), F.struct("template", of(labels).alias("label"), F.greatest("first", F.lit(0)).cast("long").alias("first_word"), (F.least(F.col("last") + of(words), "n_words") - 1).cast("long").alias("last_word"), "share").alias("span"))
     )
     every = rolled.select(*text, F.lit(1).alias("rows"), F.lit(None).cast(spans.schema["span"].dataType).alias("span"))
