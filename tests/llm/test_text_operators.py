@@ -187,10 +187,42 @@ def test_language_model(docs):
     assert all(r.bits_per_byte == pytest.approx(8, abs=0.1) and r.n_known == 0 for r in none.values())
 
 
-def test_context_tree_gives_probabilities():
-    codes = random.integers(0, 1 << 24, 500)
-    tree = language_model.weigh_contexts(np.unique(codes), np.ones(len(np.unique(codes)), np.int64))
-    assert (2.0 ** -tree.bits.astype(float)).sum(axis=1) == pytest.approx(np.ones(len(tree.bits)), abs=1e-4)
+def plain_chance(counts, context, prefix):
+    """Weight and chance of a one after the bits ``prefix`` of a byte, by plain recursion over contexts, nearest byte first."""
+
+    def visit(known):
+        # Runs are tuples of bytes, nearest first after the byte itself.
+        here = {r: n for r, n in counts.items() if r[1 : 1 + len(known)] == known and f"{r[0]:08b}".startswith(prefix)}
+        ones = sum(n for r, n in here.items() if f"{r[0]:08b}"[len(prefix)] == "1")
+        zeros = sum(here.values()) - ones
+        own, estimate = math.gamma(zeros + 0.5) * math.gamma(ones + 0.5) / math.gamma(zeros + ones + 1) / math.pi, (ones + 0.5) / (zeros + ones + 1)
+        if len(known) == len(context):
+            return own, estimate, zeros + ones
+        below = {r[1 + len(known)]: None for r in here}
+        weight = 0.5 * own + 0.5 * math.prod(visit((*known, byte))[0] for byte in below)
+        _, deeper, seen = visit(context[: len(known) + 1])
+        stop = 0.5 * own / weight
+        return weight, stop * estimate + (1 - stop) * deeper if seen else estimate, zeros + ones
+
+    return visit(())[1]
+
+
+def test_context_tree_equals_plain_recursion_and_adds_up_to_one(spark):
+    text = [int(x) for x in random.integers(97, 100, 60)]
+    counts = Counter(tuple(text[i - back] for back in range(5)) for i in range(4, 60))
+    contexts = [(97, 98, 99, 97), (98, 98, 97, 98), (98, 1, 2, 3), (5, 98, 97, 97)]
+    asked = {(byte, *context): counts.get((byte, *context), 0) for context in contexts for byte in range(256)}
+    table = [(sum(b << 8 * back for back, b in enumerate(r)), n) for r, n in {**counts, **asked}.items()]
+    bits = dict(map(tuple, language_model.learn_runs(spark.createDataFrame(table, "run long, n long")).collect()))
+    for context in contexts:
+        found = {byte: bits[sum(b << 8 * back for back, b in enumerate((byte, *context)))] for byte in range(256)}
+        assert sum(2**-x for x in found.values()) == pytest.approx(1)
+        for byte in (97, 98, 122):
+            word, want = f"{byte:08b}", 0.0
+            for k in range(8):
+                chance = plain_chance(counts, context, word[:k])
+                want -= math.log2(chance if word[k] == "1" else 1 - chance)
+            assert found[byte] == pytest.approx(want)
 
 
 def test_nearest_neighbours(spark):

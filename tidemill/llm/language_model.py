@@ -1,10 +1,13 @@
 """Language-model scores: context-tree weighting over binary-decomposed bytes.
 
-A byte is eight binary choices. For each choice and each context of zero, one and two bytes
-before it, the corpus gives counts of zeros and ones, which make a Krichevsky-Trofimov
-estimate. Context-tree weighting mixes the estimates of all depths by how well each depth
-explains the corpus. The result is one table of code lengths for a byte in its context, bounded
-by the number of byte triples, with which whole texts are scored in one pass.
+A byte is eight binary choices. For each choice and each context of up to four bytes before it,
+the corpus gives counts of zeros and ones, which make a Krichevsky-Trofimov estimate.
+Context-tree weighting mixes the estimates of all depths by how well each depth explains the
+corpus. A context that was never learned adds nothing; the next shorter one stands for it.
+
+A run is a byte with its context. Each block of texts sends its distinct runs once, their counts
+are added up over the corpus, and what each run costs comes back to the blocks. Contexts that
+end in the same two bytes are weighed in one task; shorter ones fit into two small tables.
 
 Beside it stands a plain word model with add-one counts, for comparison.
 """
@@ -17,49 +20,54 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.dictionary import blocks, pack, unpack
+from tidemill.llm.dictionary import BLOCK_BYTES, blocks, pack, release_memory, unpack
 from tidemill.llm.words import lower_bytes, slices, split_words, text_bytes
 from tidemill.sources.storage import stored
 
-#: Ends every text; no UTF-8 text holds it. Before a text stand two zero bytes.
-END = 0xFF
-
-
-@dataclass
-class ContextTree:
-    """Bits that each byte costs after two others: ``bits[row[context], byte]``."""
-
-    row: np.ndarray
-    bits: np.ndarray
+#: Bytes of context. Ends every text; no UTF-8 text holds it. Before a text stand zero bytes.
+DEPTH, END = 4, 0xFF
+HALF = math.log(0.5)
 
 
-def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the two before it as one number, ends of texts included, and the lengths."""
+def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with those before it as one number, ends of texts included, and the lengths."""
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
-    padded = np.zeros(len(data) + 3 * len(sizes), np.uint32)
-    heads = np.concatenate([[0], np.cumsum(sizes + 3)])
-    padded[np.arange(len(data)) + np.repeat(2 + 3 * np.arange(len(sizes)), sizes)] = lower_bytes(data)
+    padded = np.zeros(len(data) + (DEPTH + 1) * len(sizes), np.int64)
+    heads = np.concatenate([[0], np.cumsum(sizes + DEPTH + 1)])
+    padded[np.arange(len(data)) + np.repeat(DEPTH + (DEPTH + 1) * np.arange(len(sizes)), sizes)] = lower_bytes(data)
     padded[heads[1:] - 1] = END
-    codes = (padded[:-2] << 16) | (padded[1:-1] << 8) | padded[2:]
     real = np.ones(len(padded), bool)
-    real[heads[:-1]] = False
-    real[heads[:-1] + 1] = False
-    return codes[real[2:]], sizes + 1
+    real[(heads[:-1][:, None] + np.arange(DEPTH)).ravel()] = False
+    runs = np.zeros(max(len(padded) - DEPTH, 0), np.int64)
+    for back in range(DEPTH + 1):
+        runs = (runs << 8) | padded[back : back + len(runs)]
+    return runs[real[DEPTH:]], sizes + 1
+
 
+def _add_counts(runs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    known, at = np.unique(np.concatenate(runs), return_inverse=True)
+    return known, np.bincount(at, np.concatenate(counts), len(known)).astype(np.int64)
 
-def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1 << 24, np.int64)
+
+def _block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct runs of each block, and how often texts to learn from hold them."""
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for _, texts in slices(batch.column(0)):
-            seen, counts = np.unique(_triples(texts)[0], return_counts=True)
-            totals[seen] += counts
-    seen = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["triple", "n"])
+        for row, texts in slices(batch.column(1), BLOCK_BYTES):
+            learned = batch.column(2).slice(row, len(texts)).to_numpy(zero_copy_only=False).astype(np.int64)
+            found = []
+            for start, some in slices(texts):
+                runs, lengths = _runs(some)
+                found.append(_add_counts([runs], [np.repeat(learned[start : start + len(some)], lengths)]))
+            runs, counts = _add_counts(*zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), number)), pa.array(counts)], ["run", "block", "n"])
+            number += 1
+            release_memory()
 
 
 def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,57 +92,123 @@ def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma_half(zeros) + _log_gamma_half(ones) - whole - math.log(math.pi)
 
 
-def weigh_contexts(triples: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Mix the estimates of all depths into one table of code lengths."""
-    pairs, at = np.unique(triples >> 8, return_inverse=True)
-    deep = np.zeros((len(pairs), 256))
-    np.add.at(deep, (at, triples & 255), counts)
-    near = np.zeros((256, 256))
-    np.add.at(near, pairs & 255, deep)
-    none = near.sum(axis=0, keepdims=True)
-
-    two, one, zero = _choices(deep), _choices(near), _choices(none)
-    below_one = np.zeros((256, 256))
-    np.add.at(below_one, pairs & 255, _evidence(*two))
-    half = math.log(0.5)
-    weighted_one = np.logaddexp(_evidence(*one), below_one) + half
-    weighted_zero = np.logaddexp(_evidence(*zero), weighted_one.sum(axis=0, keepdims=True)) + half
-    stop_one = np.exp(_evidence(*one) + half - weighted_one)
-    stop_zero = np.exp(_evidence(*zero) + half - weighted_zero)
-
-    def next_is_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        return (ones + 0.5) / (zeros + ones + 1)
-
-    # One row for each context of two bytes that occurred, then one for all others by their last byte.
-    last = np.concatenate([pairs & 255, np.arange(256)])
-    chance = np.concatenate([next_is_one(*two), np.full((256, 256), 0.5)])
-    chance = stop_one[last] * next_is_one(*one)[last] + (1 - stop_one[last]) * chance
-    chance = stop_zero * next_is_one(*zero) + (1 - stop_zero) * chance
-    bits, byte = np.zeros((len(last), 256)), np.arange(256)
-    for depth in range(8):
-        node = (1 << depth) + (byte >> (8 - depth))
-        is_one = (byte >> (7 - depth)) & 1
-        bits -= np.log2(np.where(is_one, chance[:, node], 1 - chance[:, node]))
-    row = len(pairs) + (np.arange(1 << 16) & 255)
-    row[pairs] = np.arange(len(pairs))
-    return ContextTree(row.astype(np.int32), bits.astype(np.float32))
+def _next_is_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+def _deep_choices(runs: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Weigh the contexts of two bytes and more, for each of a byte's eight choices.
+
+    Gives for each run its place, last byte, node of the byte's tree, choice and chance of a one
+    (NaN if no such context was learned); then the first run and the log weight of each context
+    of two bytes. All runs whose contexts end in the same two bytes must be there.
+    """
+    byte, context = runs & 255, np.zeros(len(runs), np.int64)
+    for back in range(1, DEPTH + 1):
+        context = (context << 8) | ((runs >> (8 * back)) & 255)
+    for level in range(8):
+        node = (1 << level) + (byte >> (8 - level))
+        order = np.lexsort((context, node))
+        sorted_node, near_first, n = node[order], context[order], counts[order]
+        one = (byte[order] >> (7 - level)) & 1
+        chance, below, below_at = np.full(len(runs), np.nan), None, None
+        for depth in range(DEPTH, 1, -1):
+            key = (sorted_node << 32) | (near_first >> (8 * (DEPTH - depth)))
+            at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            ones = np.add.reduceat(n * one, at)
+            zeros = np.add.reduceat(n, at) - ones
+            weight, stop = _evidence(zeros, ones), np.ones(len(at))
+            if below is not None:
+                own = weight + HALF
+                weight = np.logaddexp(own, np.add.reduceat(below, np.searchsorted(below_at, at)) + HALF)
+                stop = np.exp(own - weight)
+            below, below_at = weight, at
+            estimate, stop, known = (np.repeat(v, np.diff(np.append(at, len(runs)))) for v in (_next_is_one(zeros, ones), stop, zeros + ones > 0))
+            mixed = np.where(np.isnan(chance), estimate, stop * estimate + (1 - stop) * chance)
+            chance = np.where(known, mixed, np.nan)
+        yield order, near_first >> (8 * (DEPTH - 1)), sorted_node, one, chance, below_at, below
+
+
+def _task_runs(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if len(b)]
+    runs, counts = zip(*parts, strict=True) if parts else ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)])
+    return np.concatenate(runs), np.concatenate(counts)
+
+
+def _weigh_deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log weight of all contexts of two bytes and more, added up by their last byte and node."""
+    runs, counts = _task_runs(batches)
+    total = np.zeros((256, 256))
+    for _, last, node, _, _, at, weight in _deep_choices(runs, counts) if len(runs) else ():
+        np.add.at(total, (last[at], node[at]), weight)
+    last, node = np.nonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(last), pa.array(node), pa.array(total[last, node])], ["last", "node", "weight"])
+
+
+@dataclass
+class ShortContexts:
+    """Chance of a one by last byte and node: ``alone``, or ``fixed + rest * chance`` from longer contexts."""
 
+    alone: np.ndarray
+    fixed: np.ndarray
+    rest: np.ndarray
 
-def train_context_tree(docs: DataFrame, text_col: str = "text") -> ContextTree:
-    """Learn from every text of ``docs``; without any, each byte costs eight bits."""
-    counted = docs.select(F.col(text_col)).mapInArrow(_count_triples, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
-    return weigh_contexts(counted["triple"].to_numpy(np.int64), counted["n"].to_numpy(np.int64))
 
+def weigh_short(near: np.ndarray, below: np.ndarray) -> ShortContexts:
+    """Mix the contexts of no byte and one byte, from counts of byte pairs and the weight of longer contexts."""
+    one, zero = _choices(near), _choices(near.sum(axis=0, keepdims=True))
+    weighted_one = np.logaddexp(_evidence(*one), below) + HALF
+    weighted_zero = np.logaddexp(_evidence(*zero), weighted_one.sum(axis=0, keepdims=True)) + HALF
+    stop_one, stop_zero = np.exp(_evidence(*one) + HALF - weighted_one), np.exp(_evidence(*zero) + HALF - weighted_zero)
+    of_none = np.broadcast_to(_next_is_one(*zero), near.shape)
+    of_one = np.where(one[0] + one[1] > 0, _next_is_one(*one), of_none)
+    shallow = stop_zero * of_none
+    return ShortContexts(shallow + (1 - stop_zero) * of_one, shallow + (1 - stop_zero) * stop_one * of_one, (1 - stop_zero) * (1 - stop_one))
 
-def _text_bits(texts: pa.Array, tree: ContextTree) -> tuple[np.ndarray, np.ndarray]:
-    """Code length of each text in bits, and its length in bytes with the end."""
-    bits, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
+
+def run_bits(runs: np.ndarray, counts: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """Bits that the last byte of each run costs after the others."""
+    bits = np.zeros(len(runs))
+    for order, last, node, one, deep, _, _ in _deep_choices(runs, counts) if len(runs) else ():
+        chance = np.where(np.isnan(deep), short.alone[last, node], short.fixed[last, node] + short.rest[last, node] * deep)
+        bits[order] -= np.log2(np.where(one == 1, chance, 1 - chance))
+    return bits
+
+
+def _price_runs(short: ShortContexts):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, counts = _task_runs(batches)
+        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(run_bits(runs, counts, short))], ["run", "bits"])
+
+    return run
+
+
+def learn_runs(totals: DataFrame) -> DataFrame:
+    """What each run costs, from the counts ``n`` of each ``run`` of the corpus; without any, eight bits."""
+    near, below = np.zeros((256, 256)), np.zeros((256, 256))
+    together = totals.select("run", "n").repartition(F.expr("shiftright(run, 8) & 65535"))
+    # Both tables have 65,536 rows at most, whatever the corpus.
+    for pair, n in totals.groupBy(F.expr("run & 65535").alias("pair")).agg(F.sum("n")).collect():
+        near[pair >> 8, pair & 255] = n
+    for last, node, weight in together.mapInArrow(_weigh_deep, "last long, node long, weight double").groupBy("last", "node").agg(F.sum("weight")).collect():
+        below[last, node] = weight
+    return together.mapInArrow(_price_runs(weigh_short(near, below)), "run long, bits double")
+
+
+def _text_bits(packed: bytes, sizes: np.ndarray, runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Code length of each text in bits, from the sorted runs of its block and their costs."""
+    offsets = np.concatenate([[0], np.cumsum(sizes - 1)])
+    data = pa.Codec("zstd").decompress(packed, int(offsets[-1])) if offsets[-1] else pa.py_buffer(b"")
+    texts = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), data)
+    bits = []
     for _, some in slices(texts):
-        triples, lengths = _triples(some)
-        costs = tree.bits[tree.row[triples >> 8], triples & 255].astype(np.float64)
-        bits.append(np.add.reduceat(costs, np.concatenate([[0], np.cumsum(lengths)[:-1]])))
-        sizes.append(lengths)
-    return np.concatenate(bits), np.concatenate(sizes)
+        found, lengths = _runs(some)
+        known, at = np.unique(found, return_inverse=True)
+        place = np.minimum(np.searchsorted(runs, known), len(runs) - 1)
+        if not np.array_equal(runs[place], known):
+            raise RuntimeError("a block has other texts than when its runs were counted")
+        bits.append(np.add.reduceat(costs[place][at], np.concatenate([[0], np.cumsum(lengths)[:-1]])))
+    return np.concatenate(bits)
 
 
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,23 +219,24 @@ def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(block.hashes.view(np.int64)), pa.array(np.full(len(counts), block.number)), pa.array(np.arange(len(counts), dtype=np.int32)), pa.array(counts)], ["word", "block", "code", "n"])
 
 
-def _coded_documents(tree: Broadcast):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 1, split_words):
-            bits, sizes = _text_bits(block.rows.column(1), tree.value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block.number]), pa.array([len(block.hashes)]), pa.array([block.rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([block.rows.column(2).to_pylist()], pa.list_(pa.bool_())),
-                 pa.array([block.lengths]), pa.array([bits]), pa.array([sizes]), pa.array([pack(block.codes)], pa.binary())],
-                ["block", "n_words", "ids", "learned", "lengths", "bits", "sizes", "codes"],
-            )
-
-    return run
-
-
-def _add_up(documents: pa.Table, words: pa.Table) -> pa.Table:
-    """Sum what each text's words are worth, once their counts have come back."""
-    counts = np.zeros(len(words), np.int64)
-    counts[words["code"].to_numpy()] = words["n"].to_numpy()
+def _coded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, 1, split_words):
+        data, offsets = text_bytes(block.rows.column(1))
+        text = pa.Codec("zstd").compress(lower_bytes(data).tobytes(), asbytes=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block.number]), pa.array([len(block.hashes)]), pa.array([block.rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([block.rows.column(2).to_pylist()], pa.list_(pa.bool_())),
+             pa.array([block.lengths]), pa.array([np.diff(offsets) + 1]), pa.array([pack(block.codes)], pa.binary()), pa.array([text], pa.binary())],
+            ["block", "n_words", "ids", "learned", "lengths", "sizes", "codes", "text"],
+        )
+
+
+def _add_up(documents: pa.Table, facts: pa.Table) -> pa.Table:
+    """Sum what each text's words and runs are worth, once the facts about them have come back."""
+    key, value, is_run = (facts[c].to_numpy() for c in ("key", "value", "is_run"))
+    counts = np.zeros(len(key) - np.count_nonzero(is_run), np.int64)
+    counts[key[~is_run]] = value[~is_run]
+    order = np.argsort(key[is_run])
+    runs, costs = key[is_run][order], value[is_run][order]
     out: list[list] = [[] for _ in range(7)]
     for row in documents.to_pylist():
         if row["n_words"] != len(counts):
@@ -170,7 +245,8 @@ def _add_up(documents: pa.Table, words: pa.Table) -> pa.Table:
         own = counts[unpack(row["codes"], int(lengths.sum()))]
         text = np.repeat(np.arange(len(lengths)), lengths)
         known, logs = np.bincount(text, own > 0, len(lengths)), np.bincount(text, np.log10(own + 1.0), len(lengths))
-        for column, values in zip(out, (row["ids"], row["learned"], lengths, known.astype(np.int64), logs, row["bits"], row["sizes"]), strict=True):
+        bits = _text_bits(row["text"], np.array(row["sizes"], np.int64), runs, costs)
+        for column, values in zip(out, (row["ids"], row["learned"], lengths, known.astype(np.int64), logs, bits, row["sizes"]), strict=True):
             column.extend(values)
     kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
     return pa.table([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], ["id", "learned", "words", "known", "logs", "bits", "sizes"])
@@ -190,15 +266,18 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     time, as stored tables do; a difference in a block's words raises an error.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
-    tree = docs.sparkSession.sparkContext.broadcast(train_context_tree(rows.filter("learned")))
+    runs = stored(rows.mapInArrow(_block_runs, "run long, block long, n long"))
+    costs = learn_runs(stored(runs.groupBy("run").agg(F.sum("n").alias("n"))))
     words = stored(rows.mapInArrow(_block_words, "word long, block long, code int, n long"))
     totals = stored(words.groupBy("word").agg(F.sum("n").alias("n")))
     corpus = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     ends = rows.filter("learned").count()
     n_tokens, n_distinct = corpus[0] + ends, corpus[1] + (ends > 0)
 
-    back = words.drop("n").join(totals, "word").select("block", "code", "n")
-    coded = rows.mapInArrow(_coded_documents(tree), "block long, n_words long, ids array<long>, learned array<boolean>, lengths array<long>, bits array<double>, sizes array<long>, codes binary")
+    word_facts = words.drop("n").join(totals, "word").select("block", F.col("code").cast("long").alias("key"), F.col("n").cast("double").alias("value"), F.lit(False).alias("is_run"))
+    run_facts = runs.drop("n").join(costs, "run").select("block", "run", "bits", F.lit(True))
+    back = word_facts.union(run_facts)
+    coded = rows.mapInArrow(_coded_documents, "block long, n_words long, ids array<long>, learned array<boolean>, lengths array<long>, sizes array<long>, codes binary, text binary")
     added = coded.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(_add_up, "id long, learned boolean, words long, known long, logs double, bits double, sizes long")
     return added.select(
         F.col("id").alias(id_col),
