@@ -79,6 +79,21 @@ def test_landmark_features_give_the_kernel_and_survive_saving(spark, tmp_path):
         assert np.abs(made @ made.T - want).max() < 1e-6
 
 
+def test_train_rows_are_shared_out_evenly_with_alike_rows_side_by_side(spark, tmp_path):
+    made = spark.range(0, 90_000, 1, 1).select((F.col("id") % 2).alias("label"), (F.col("id") % 7).alias("a"), F.lit(3).alias("b"))
+    made.write.parquet(str(tmp_path / "rows"))  # one file, which is read as one part
+    ready = M.laid_out(spark.read.parquet(str(tmp_path / "rows")), "label", ["a", "b"])
+    parts = ready.rdd.glom().collect()
+    assert len(parts) == min(spark.sparkContext.defaultParallelism, 5) and max(map(len, parts)) - min(map(len, parts)) <= 1
+    assert all(sum(x.a != y.a for x, y in zip(part, part[1:])) == 6 for part in parts)  # each of the 7 values in one run
+    assert sorted(r for part in parts for r in part) == sorted(made.collect())
+    assert M.laid_out(made.where("label < 0"), "label", ["a", "b"]).count() == 0
+
+
+def test_forest_keeps_the_places_of_rows_in_its_trees():
+    assert M.forest_classifier("label").getCacheNodeIds()
+
+
 def test_model_selection_uses_each_customer_once(spark, sf):
     out = bank_models.bank_model_selection(spark, sf).toPandas()
     table = bank.training_rows(bank.feature_table(spark.read.parquet(f"{sf}/bank_customers.parquet")))
